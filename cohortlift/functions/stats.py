@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Functions here run on Python workers; ship them by value so executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 @F.pandas_udf(T.DoubleType())
 def _erfc(x: pd.Series) -> pd.Series:
     out = np.array([math.erfc(v) if v == v else np.nan for v in x.to_numpy(dtype=float)])
