@@ -279,7 +279,7 @@ ONE_HOT_ENCODE_SQL = f"""
 WITH u AS {_U},
 lv AS (SELECT list(residence_type ORDER BY residence_type) AS levels
        FROM (SELECT DISTINCT residence_type FROM u WHERE residence_type IS NOT NULL))
-SELECT unit_id, list_transform(levels, l -> CAST(coalesce(l = residence_type, false) AS INTEGER)) AS encoded, levels
+SELECT unit_id, list_transform(levels, lambda l: CAST(coalesce(l = residence_type, false) AS INTEGER)) AS encoded, levels
 FROM u, lv
 """
 
