@@ -37,9 +37,15 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
 
 
+# Layout version of persisted job outputs and streaming state; a change of
+# layout moves jobs to fresh folders instead of mixing old and new state.
+FORMAT_VERSION = 1
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's outputs over one input location."""
-    return f"{checkpoint_root(spark).rstrip('/')}/cohortlift/{job}/{source_tag(source)}"
+    root = checkpoint_root(spark).rstrip("/")
+    return f"{root}/cohortlift/v{FORMAT_VERSION}/{job}/{source_tag(source)}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

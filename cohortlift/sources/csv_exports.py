@@ -38,28 +38,67 @@ UNEXPOSED_FILE = "not_clicked_link.csv"
 EXPOSED_LABEL = "link click"
 UNEXPOSED_LABEL = "Not link click"
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Text that must be quoted: empty, or holding a quote, comma or line break,
+# or starting or ending with white space.
+_NEEDS_QUOTES = r'^$|[",\r\n]|^\s|\s$'
+# Stand-in used while reading for a quoted empty field, so that it reads
+# back as empty text while an unquoted empty field reads back as missing.
+_EMPTY_MARK = "\u0000"
+
+
+def csv_field(c: Column, dtype: T.DataType) -> Column:
+    """One CSV field: missing values become an empty field; text is quoted
+    (quotes doubled) when it needs it; numbers keep their text form."""
+    if isinstance(dtype, T.StringType):
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(c.rlike(_NEEDS_QUOTES), quoted).otherwise(c)
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
 
 
 def write_headed_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV folder, replacing any earlier export.
-    Missing values become empty fields; text is quoted where needed (quotes
-    doubled), and surrounding spaces are kept so that reading back with the
-    same options returns the same values."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write ``df`` as a headed CSV folder (one header per part file),
+    replacing any earlier export.  Lines are formatted with Spark
+    expressions and written through the CSV writer as a single unquoted
+    column named by the header line."""
+    header = ",".join(df.columns)
+    line = F.concat_ws(",", *[csv_field(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields])
+    (
+        df.select(line.alias(header))
+        .write.mode("overwrite")
+        .option("header", "true")
+        .option("quote", "")
+        .option("escape", "")
+        .option("sep", "\u0001")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def read_headed_csv(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export written by :func:`write_headed_csv`."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    """Read an export written by :func:`write_headed_csv`: empty fields are
+    missing, quoted empty fields are empty text."""
+    raw = (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def export_schema(upper: bool = True) -> T.StructType:
