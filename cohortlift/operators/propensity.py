@@ -171,24 +171,31 @@ def fit_logistic_l2(df: DataFrame, design: Design, label: str, c: float = 1.0, m
     return FittedModel(design, float(m.intercept), [float(x) for x in m.coefficients.toArray()])
 
 
-def fit_logistic_mle(df: DataFrame, design: Design, label: str, max_iter: int = 100) -> FittedModel:
+def fit_logistic_mle(
+    df: DataFrame, design: Design, label: str, max_iter: int = 100, allow_separation: bool = False
+) -> FittedModel:
     """Unpenalised binomial model with logit link (iteratively reweighted
-    least squares).  Collinear terms, separation and non-convergence are
-    reported as :class:`ModelError` instead of returning coefficients."""
+    least squares).  Collinear terms are always reported as
+    :class:`ModelError`.  When some units are perfectly separated the maximum
+    does not exist: by default that is reported too; with
+    ``allow_separation`` the last iterate is kept, which is the limit the
+    scores tend to (separated units get scores near 0 or 1, the other
+    coefficients settle at their maximum), as is usual for matching."""
     check_full_rank(df, design)
     frame = design_frame(df, design, label)
     glr = GeneralizedLinearRegression(
         featuresCol="features", labelCol="label", family="binomial", link="logit", maxIter=max_iter, tol=1e-10, regParam=0.0
     )
     m = glr.fit(frame)
-    if m.summary.numIterations >= max_iter:
-        raise ModelError("the maximum-likelihood fit did not converge (possible separation)")
     coefs = [float(x) for x in m.coefficients.toArray()]
     if not np.all(np.isfinite(coefs)) or not np.isfinite(m.intercept):
-        raise ModelError("the maximum likelihood does not exist (separation)")
+        raise ModelError("the fit diverged")
     fitted = FittedModel(design, float(m.intercept), coefs)
-    lp = fitted.linear_predictor()
-    worst = df.agg(F.max(F.abs(lp)).alias("m")).collect()[0]["m"]
+    if allow_separation:
+        return fitted
+    if m.summary.numIterations >= max_iter:
+        raise ModelError("the maximum-likelihood fit did not converge: the data are separated")
+    worst = df.agg(F.max(F.abs(fitted.linear_predictor())).alias("m")).collect()[0]["m"]
     if worst is not None and worst > 36:
         raise ModelError("fitted probabilities reach 0 or 1: the data are separated")
     return fitted

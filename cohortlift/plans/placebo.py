@@ -130,7 +130,7 @@ def placebo_effect_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     planted = cut_lineage(planted)
     design = PS.build_design(planted, NUMERIC_COVARIATES, CATEGORICAL_COVARIATES, drop_first=True)
-    model = PS.fit_logistic_mle(planted, design, "placebo_treated")
+    model = PS.fit_logistic_mle(planted, design, "placebo_treated", allow_separation=True)
     scored = planted.withColumn("ps", model.score())
     pairs = M.match_nearest(scored, "unit_id", "ps", "placebo_treated")
     ys = [f"log_y{i}" for i in range(len(PLANTED_EFFECTS))]

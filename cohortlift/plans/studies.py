@@ -60,9 +60,11 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.fill_missing_by_type(u)
 
 
-def _glm(filled: DataFrame) -> PS.FittedModel:
+def _glm(filled: DataFrame, allow_separation: bool = True) -> PS.FittedModel:
+    """Unpenalised model with first levels dropped.  For scoring, separated
+    units take their limiting scores; the coefficient report refuses them."""
     design = PS.build_design(filled, NUMERIC_COVARIATES, CATEGORICAL_COVARIATES, drop_first=True)
-    return PS.fit_logistic_mle(filled, design, "treated")
+    return PS.fit_logistic_mle(filled, design, "treated", allow_separation=allow_separation)
 
 
 def _l2(filled: DataFrame) -> PS.FittedModel:
@@ -90,7 +92,7 @@ def fit_propensity_l2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_propensity_glm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the unpenalised binomial logit propensity model."""
-    return _glm(_prepared(spark, data_dir)).coefficient_table(spark)
+    return _glm(_prepared(spark, data_dir), allow_separation=False).coefficient_table(spark)
 
 
 def propensity_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,15 @@ def test_separated_data_is_refused(spark):
 def test_category_levels_binary_order(spark):
     df = spark.createDataFrame([("b",), ("B",), ("a",), (None,), ("a",)], "c string")
     assert PS.category_levels(df, ["c"]) == {"c": ["B", "a", "b"]}
+
+
+def test_separated_level_gives_limiting_scores(spark):
+    # Level "z" occurs only among controls: its coefficient has no finite maximum.
+    rows = [(float(i % 7), "z" if i < 4 else ("a" if i % 2 else "b"), (i * 7) % 5 < 2 and i >= 4) for i in range(80)]
+    df = spark.createDataFrame(rows, "x double, c string, treated boolean")
+    design = PS.build_design(df, ["x"], ["c"], drop_first=True)
+    with pytest.raises(PS.ModelError):
+        PS.fit_logistic_mle(df, design, "treated")
+    fit = PS.fit_logistic_mle(df, design, "treated", allow_separation=True)
+    scores = {r["c"]: r["s"] for r in df.select("c", fit.score().alias("s")).collect()}
+    assert 0 < scores["z"] < 1e-6
