@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
-import sys
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-# Functions here run on Python workers; ship them by value so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-@F.pandas_udf(T.DoubleType())
-def _erfc(x: pd.Series) -> pd.Series:
-    out = np.array([math.erfc(v) if v == v else np.nan for v in x.to_numpy(dtype=float)])
-    return pd.Series(out)
+# erfc is evaluated inside the JVM: below the switch point from the
+# positive-term series erf(x) = 2/sqrt(pi) e^(-x^2) sum 2^k x^(2k+1)/(2k+1)!!,
+# above it from the continued fraction
+# erfc(x) = e^(-x^2)/sqrt(pi) / (x + (1/2)/(x + (2/2)/(x + (3/2)/(x + ...)))),
+# evaluated from its tail.  Relative error stays below 1e-12 up to underflow.
+ERFC_SWITCH = 2.0
+ERFC_SERIES_TERMS = 80
+ERFC_FRACTION_TERMS = 120
+
+
+def _erfc_nonnegative(x: Column) -> Column:
+    x2 = x * x
+    start = F.struct(x.alias("t"), x.alias("s"))
+
+    def add_term(acc, k):
+        t = acc["t"] * F.lit(2.0) * x2 / (F.lit(2.0) * k + F.lit(1.0))
+        return F.struct(t.alias("t"), (acc["s"] + t).alias("s"))
+
+    series = F.aggregate(F.sequence(F.lit(1), F.lit(ERFC_SERIES_TERMS - 1)), start, add_term, lambda acc: acc["s"])
+    near = F.lit(1.0) - F.lit(2.0 / math.sqrt(math.pi)) * F.exp(-x2) * series
+    fraction = F.aggregate(
+        F.sequence(F.lit(ERFC_FRACTION_TERMS), F.lit(1), F.lit(-1)),
+        x,
+        lambda acc, k: x + (k.cast("double") / F.lit(2.0)) / acc,
+    )
+    far = F.exp(-x2) / (F.lit(math.sqrt(math.pi)) * fraction)
+    return F.when(x < F.lit(ERFC_SWITCH), near).otherwise(far)
 
 
 def erfc(c: Column) -> Column:
-    """Complementary error function, to full double precision far into the
-    tail.  Spark has no ``erf``; this Arrow-batched helper is only applied to
-    summary rows (one per test), never to unit rows."""
-    return F.when(c.isNotNull(), _erfc(c.cast("double")))
+    """Complementary error function as a column expression, accurate far
+    into the tail (p-values of 1e-300 keep their digits)."""
+    x = c.cast("double")
+    pos = _erfc_nonnegative(F.abs(x))
+    return F.when(x.isNull() | F.isnan(x), x).when(x >= 0, pos).otherwise(F.lit(2.0) - pos)
 
 
 def two_sided_normal_p(z: Column) -> Column:

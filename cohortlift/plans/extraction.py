@@ -236,6 +236,44 @@ SELECT event_id, event_ts_utc,
 FROM u
 """
 
+_US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,9})?)?$"
+_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?)?$"
+
+
+def _ts_part(us: int, iso: int) -> str:
+    return (
+        f"CASE WHEN regexp_matches(s, '{_US_TS}') THEN regexp_extract(s, '{_US_TS}', {us}) "
+        f"WHEN regexp_matches(s, '{_ISO_TS}') THEN regexp_extract(s, '{_ISO_TS}', {iso}) END"
+    )
+
+
+PARSE_CLIENT_TIMESTAMPS_SQL = f"""
+WITH e AS (SELECT DISTINCT event_id, event_ts, client_ts_text FROM funnel_events),
+t AS (SELECT event_id, event_ts, regexp_replace(client_ts_text, '^{_WS}+|{_WS}+$', '', 'g') AS s FROM e),
+p AS (
+  SELECT event_id, event_ts,
+         TRY_CAST({_ts_part(3, 1)} AS INTEGER) AS y, TRY_CAST({_ts_part(1, 2)} AS INTEGER) AS mo,
+         TRY_CAST({_ts_part(2, 3)} AS INTEGER) AS d,
+         coalesce(TRY_CAST(nullif({_ts_part(4, 4)}, '') AS INTEGER), 0) AS h,
+         coalesce(TRY_CAST(nullif({_ts_part(5, 5)}, '') AS INTEGER), 0) AS mi,
+         coalesce(TRY_CAST(nullif({_ts_part(6, 6)}, '') AS INTEGER), 0) AS se,
+         coalesce(nullif({_ts_part(7, 7)}, ''), '') AS f
+  FROM t
+),
+c AS (
+  SELECT event_id, event_ts,
+         CASE WHEN y IS NOT NULL AND mo BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31 AND h BETWEEN 0 AND 23
+                   AND mi BETWEEN 0 AND 59 AND se BETWEEN 0 AND 59
+              THEN TRY(make_timestamp(y, mo, d, h, mi, 0) + to_microseconds(
+                     CAST(round(CAST(se || f AS DECIMAL(18, 9)) * 1000000) AS BIGINT)))
+         END AS client_ts
+  FROM p
+)
+SELECT event_id, client_ts,
+       CAST(trunc(date_diff('microsecond', event_ts, client_ts) / 1000000.0) AS BIGINT) AS skew_seconds
+FROM c
+"""
+
 BOOL_TO_YES_NO_SQL = """
 SELECT DISTINCT session_id,
        CASE WHEN completed_funnel THEN 'Yes' ELSE 'No' END AS completed_funnel,

@@ -291,6 +291,88 @@ DESCRIBE_TABLE_SQL = " UNION ALL ".join(
 )
 
 
+def _erfc_sql(x: str) -> str:
+    """DuckDB text of erfc(x) for x >= 0, by the same series and continued
+    fraction as the Spark expression."""
+    return (
+        f"(CASE WHEN ({x}) < 2.0 THEN 1 - 2 / sqrt(pi()) * exp(-({x}) * ({x})) * list_reduce(range(1, 80), "
+        f"lambda acc, k: {{'t': acc.t * 2 * ({x}) * ({x}) / (2 * k + 1), 's': acc.s + acc.t * 2 * ({x}) * ({x}) / (2 * k + 1)}}, "
+        f"{{'t': CAST({x} AS DOUBLE), 's': CAST({x} AS DOUBLE)}}).s "
+        f"ELSE exp(-({x}) * ({x})) / (sqrt(pi()) * list_reduce(range(120, 0, -1), lambda acc, k: ({x}) + (k / 2) / acc, CAST({x} AS DOUBLE))) END)"
+    )
+
+
+def _rank_test_sql(outcomes: list[str], arms: str, select: str, fill_rpa: bool = False) -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT treated, '{o}' AS outcome, {i} AS pos, CAST({'coalesce(' + o + ', 0)' if fill_rpa else o} AS DOUBLE) AS v FROM {arms}"
+        for i, o in enumerate(outcomes)
+    )
+    names = ", ".join(f"('{o}', {i})" for i, o in enumerate(outcomes))
+    return f"""
+WITH l AS (SELECT * FROM ({longs}) WHERE v IS NOT NULL AND NOT isnan(v)),
+c AS (SELECT outcome, v, count(*) FILTER (WHERE treated) AS a, count(*) FILTER (WHERE NOT treated) AS b,
+             sum(v) FILTER (WHERE treated) AS st, sum(v) FILTER (WHERE NOT treated) AS sc FROM l GROUP BY outcome, v),
+r AS (SELECT *, coalesce(sum(b) OVER (PARTITION BY outcome ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c),
+g AS (SELECT outcome, CAST(sum(a) AS DOUBLE) AS n1, CAST(sum(b) AS DOUBLE) AS n0, sum(st) AS st, sum(sc) AS sc,
+             sum(a * (below + b / 2.0)) AS u, sum(power(CAST(a + b AS DOUBLE), 3) - (a + b)) AS ties FROM r GROUP BY outcome),
+n AS (SELECT * FROM (VALUES {names}) t(outcome, pos)),
+s AS (SELECT n.outcome, n.pos, coalesce(n1, 0) AS n1, coalesce(n0, 0) AS n0, st, sc, coalesce(u, 0) AS u, coalesce(ties, 0) AS ties
+      FROM n LEFT JOIN g USING (outcome)),
+z AS (SELECT *, sqrt(n1 * n0 / 12.0 * (n1 + n0 + 1 - ties / ((n1 + n0) * (n1 + n0 - 1)))) AS sigma, u - n1 * n0 / 2.0 AS d FROM s),
+t AS (SELECT *, CASE WHEN n1 > 0 AND n0 > 0 AND sigma > 0 THEN (d - 0.5 * sign(d)) / sigma END AS z FROM z)
+SELECT {select} FROM (SELECT *, {_erfc_sql('abs(z) / sqrt(2)')} AS p_value FROM t) ORDER BY pos
+"""
+
+
+MANN_WHITNEY_U_SQL = _rank_test_sql(
+    RANK_OUTCOMES, _ARMS, "outcome, CAST(n1 AS BIGINT) AS n_treated, CAST(n0 AS BIGINT) AS n_control, u, z, p_value"
+)
+WILCOXON_RANK_SUM_SQL = _rank_test_sql(
+    RANK_OUTCOMES, _ARMS,
+    "outcome, CAST(n1 AS BIGINT) AS n_treated, CAST(n0 AS BIGINT) AS n_control, n1 * n0 - u AS w, -z AS z, p_value",
+)
+NAIVE_COMPARISON_SQL = _rank_test_sql(
+    ["total_rpa"], _ARMS,
+    "CAST(n1 AS BIGINT) AS n_treated, CAST(n0 AS BIGINT) AS n_control, st / nullif(n1, 0) AS mean_treated, "
+    "sc / nullif(n0, 0) AS mean_control, st / nullif(n1, 0) - sc / nullif(n0, 0) AS gap, u, z, p_value",
+    fill_rpa=True,
+)
+
+_PROPORTION_COUNTS = f"""
+WITH c AS (
+  SELECT count(*) FILTER (WHERE treated AND {_yes_sql('is_site_applicant')}) AS x1, count(*) FILTER (WHERE treated) AS n1,
+         count(*) FILTER (WHERE NOT treated AND {_yes_sql('is_site_applicant')}) AS x0, count(*) FILTER (WHERE NOT treated) AS n0
+  FROM {_ARMS}
+),
+r AS (
+  SELECT *, CAST(x1 AS DOUBLE) / nullif(n1, 0) AS p1, CAST(x0 AS DOUBLE) / nullif(n0, 0) AS p0,
+         CAST(x1 + x0 AS DOUBLE) / nullif(n1 + n0, 0) AS q,
+         CASE WHEN n1 > 0 AND n0 > 0 THEN 1.0 / n1 + 1.0 / n0 END AS h
+  FROM c
+)"""
+
+TWO_PROPORTION_Z_SQL = (
+    _PROPORTION_COUNTS
+    + f""",
+z AS (SELECT *, CASE WHEN h IS NOT NULL AND q > 0 AND q < 1 THEN (p1 - p0) / sqrt(q * (1 - q) * h) END AS z FROM r)
+SELECT x1, n1, x0, n0, p1, p0, z, {_erfc_sql('abs(z) / sqrt(2)')} AS p_value FROM z
+"""
+)
+
+TWO_PROPORTION_CHISQ_SQL = (
+    _PROPORTION_COUNTS
+    + f""",
+y AS (SELECT *, p1 - p0 AS d, least(h / 2, abs(p1 - p0)) AS c FROM r),
+k AS (SELECT *, CASE WHEN h IS NOT NULL AND q > 0 AND q < 1 THEN power(abs(d) - c, 2) / (q * (1 - q) * h) END AS chi2,
+             1.959964 * sqrt(p1 * (1 - p1) / n1 + p0 * (1 - p0) / n0) + c AS half FROM y)
+SELECT x1, n1, x0, n0, p1, p0, chi2, {_erfc_sql('sqrt(chi2 / 2)')} AS p_value,
+       CASE WHEN h IS NOT NULL THEN greatest(-1.0, d - half) END AS ci_low,
+       CASE WHEN h IS NOT NULL THEN least(1.0, d + half) END AS ci_high
+FROM k
+"""
+)
+
+
 # ---------------------------------------------------------------------- jobs
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, position, type, row count and NULL count of every column of the

@@ -21,6 +21,7 @@ CASES = [
     (X.account_funnel_profile, X.ACCOUNT_FUNNEL_PROFILE_SQL, False),
     (X.event_time_utc, X.EVENT_TIME_UTC_SQL, False),
     (X.bool_to_yes_no, X.BOOL_TO_YES_NO_SQL, False),
+    (X.parse_client_timestamps, X.PARSE_CLIENT_TIMESTAMPS_SQL, False),
 ]
 
 

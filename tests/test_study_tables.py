@@ -27,6 +27,11 @@ CASES = [
     (ST.impute_median, ST.IMPUTE_MEDIAN_SQL, False),
     (ST.one_hot_encode, ST.ONE_HOT_ENCODE_SQL, False),
     (ST.describe_table, ST.DESCRIBE_TABLE_SQL, True),
+    (ST.mann_whitney_u, ST.MANN_WHITNEY_U_SQL, True),
+    (ST.wilcoxon_rank_sum, ST.WILCOXON_RANK_SUM_SQL, True),
+    (ST.naive_comparison, ST.NAIVE_COMPARISON_SQL, True),
+    (ST.two_proportion_z, ST.TWO_PROPORTION_Z_SQL, True),
+    (ST.two_proportion_chisq, ST.TWO_PROPORTION_CHISQ_SQL, True),
     (SS.match_nearest, SS.MATCH_NEAREST_SQL, False),
     (SS.matched_table, SS.MATCHED_TABLE_SQL, False),
 ]
