@@ -67,6 +67,10 @@ ROLLUP_MEASURES = [
 ]
 REVENUE_COLUMNS = [f"revenue{i}" for i in range(1, 6)]
 IMPRESSION_COLUMNS = [f"impressions{i}" for i in range(1, 4)]
+COUNT_COLUMNS = ["sales1", "sales2", "intermediate_click_count", "purchase_click_count", "purchase_click_count1"]
+# Session columns a rollup reads (the session key keeps copies apart).
+ROLLUP_INPUTS = ["session_id", "account_id", *ROLLUP_ATTRIBUTES, *REVENUE_COLUMNS, *IMPRESSION_COLUMNS, *COUNT_COLUMNS]
+REVENUE_ROLLUP_INPUTS = ["session_id", "account_id", *ROLLUP_ATTRIBUTES, *REVENUE_COLUMNS]
 
 
 def null_safe_total(columns: list[str]) -> Column:
@@ -101,31 +105,26 @@ def qualifying_clicks(
 
 def site_user_facts(sessions: DataFrame, window: Window = FACT_WINDOW) -> DataFrame:
     """Session facts of site users (NULL flag counts as false) in the window."""
-    return sessions.where(
-        F.coalesce(F.col("is_site_user"), F.lit(False)) & window.contains(F.col("session_ts"))
-    )
+    # A WHERE keeps only true, so NULL counts as false and the equality
+    # still reaches the Parquet scan as a pushed filter.
+    return sessions.where((F.col("is_site_user") == F.lit(True)) & window.contains(F.col("session_ts")))
 
 
-def user_rollup(facts: DataFrame) -> DataFrame:
+def user_rollup(facts: DataFrame, revenue_only: bool = False) -> DataFrame:
     """One row per account and attribute combination.  Attributes group as
     stored (NULL and NaN are values); the three funnel flags group as Yes/No
     text.  Revenue, impressions, sales and clicks are NULL-safe totals; revenue
     and impressions per applicant are NULL for non-applicant rows, because the
-    applicant count in their denominator is 0 there."""
-    keyed = facts.select(
-        "account_id",
-        *[
-            yes_no_text(F.col(c)).alias(c) if c in YES_NO_FLAGS else F.col(c)
-            for c in ROLLUP_ATTRIBUTES
-        ],
-        *REVENUE_COLUMNS,
-        *IMPRESSION_COLUMNS,
-        "sales1",
-        "sales2",
-        "intermediate_click_count",
-        "purchase_click_count",
-        "purchase_click_count1",
-    )
+    applicant count in their denominator is 0 there.  ``revenue_only`` keeps
+    just the keys and ``total_rpu``."""
+    keys = ["account_id", *[yes_no_text(F.col(c)).alias(c) if c in YES_NO_FLAGS else F.col(c) for c in ROLLUP_ATTRIBUTES]]
+    if revenue_only:
+        # Only the revenue measures: the other measure columns are never read.
+        rolled = facts.select(*keys, *REVENUE_COLUMNS).groupBy("account_id", *ROLLUP_ATTRIBUTES).agg(
+            null_safe_total(REVENUE_COLUMNS).cast("decimal(38,2)").alias("total_rpu")
+        )
+        return rolled
+    keyed = facts.select(*keys, *REVENUE_COLUMNS, *IMPRESSION_COLUMNS, *COUNT_COLUMNS)
     rolled = keyed.groupBy("account_id", *ROLLUP_ATTRIBUTES).agg(
         null_safe_total(REVENUE_COLUMNS).alias("_revenue"),
         null_safe_total(IMPRESSION_COLUMNS).alias("_impressions"),

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlift.config import cut_lineage
+
 DEFAULT_BUCKETS = 256
 
 
@@ -60,7 +62,9 @@ def with_counts_below(
 ) -> DataFrame:
     """For a table with one row per (group, distinct value) and count columns,
     add ``<count>_below``: the sum of that count over strictly smaller values
-    of the same group."""
+    of the same group.  The counts table is used three times (cuts, bucket
+    totals, windows), so it is materialised once in the checkpoint folder."""
+    counts = cut_lineage(counts)
     cuts = value_cuts(counts, group_cols, value, buckets)
     b = counts.withColumn("_bucket", bucket_of(group_cols, value, cuts))
     totals = b.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in count_cols])
@@ -95,10 +99,8 @@ def exact_quantiles(
     (position ``p * (n - 1)``, 0-based), per group, without sorting a group
     on one task.  Returns ``(n per group, quantiles per group)``; NULL values
     are ignored."""
-    counts = (
-        values.where(F.col(value).isNotNull())
-        .groupBy(*group_cols, value)
-        .agg(F.count(F.lit(1)).alias("_t"))
+    counts = cut_lineage(
+        values.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_t"))
     )
     ranked = with_counts_below(counts, group_cols, value, ["_t"], buckets)
     ns = {

@@ -18,7 +18,8 @@ def export_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder: ``clicked_link`` (label exactly 'link click') and
     ``not_clicked_link`` (every other label), with the 16 export columns in
     upper case and no unit id.  Returns rows written per export."""
-    units = cut_lineage(tables.distinct_units(spark, data_dir).withColumn("_t", is_treated(F.col("cohort_type"))))
+    units = tables.distinct_units(spark, data_dir, ["cohort_type", *[name for name, _ in X.EXPORT_COLUMNS]])
+    units = cut_lineage(units.withColumn("_t", is_treated(F.col("cohort_type"))))
     out = job_dir(spark, "export_cohort_csv", data_dir)
     cols = [F.col(name).alias(name.upper()) for name, _ in X.EXPORT_COLUMNS]
     X.write_headed_csv(units.where(F.col("_t")).select(*cols), f"{out}/clicked_link")

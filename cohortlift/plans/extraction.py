@@ -283,9 +283,10 @@ FROM site_sessions
 """
 
 
-def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = C.site_user_facts(tables.distinct_sessions(spark, data_dir))
-    return C.user_rollup(facts)
+def _rollup(spark: SparkSession, data_dir: str, revenue_only: bool = False) -> DataFrame:
+    facts = C.site_user_facts(tables.site_sessions(spark, data_dir))
+    inputs = C.REVENUE_ROLLUP_INPUTS if revenue_only else C.ROLLUP_INPUTS
+    return C.user_rollup(tables.copies_once(facts.select(*inputs), "session_id"), revenue_only)
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,9 +311,9 @@ def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rollup(spark, data_dir)
 
 
-def cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohorts(spark: SparkSession, data_dir: str, revenue_only: bool = False) -> DataFrame:
     """Eligible rollup rows labelled 'exposed' or 'unexposed'."""
-    return C.label_cohorts(C.eligible(_rollup(spark, data_dir)), _clicks(spark, data_dir))
+    return C.label_cohorts(C.eligible(_rollup(spark, data_dir, revenue_only)), _clicks(spark, data_dir))
 
 
 def build_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,19 +330,19 @@ def build_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible rollup rows of exposed accounts."""
-    rows = C.exposed_rows(C.eligible(_rollup(spark, data_dir)), _clicks(spark, data_dir))
+    rows = C.exposed_rows(C.eligible(_rollup(spark, data_dir, revenue_only=True)), _clicks(spark, data_dir))
     return rows.select("account_id", "device_type", "is_site_applicant", "total_rpu")
 
 
 def unexposed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible rollup rows of accounts with no exposure."""
-    rows = C.unexposed_rows(C.eligible(_rollup(spark, data_dir)), _clicks(spark, data_dir))
+    rows = C.unexposed_rows(C.eligible(_rollup(spark, data_dir, revenue_only=True)), _clicks(spark, data_dir))
     return rows.select("account_id", "device_type", "is_site_applicant", "total_rpu")
 
 
 def cohort_measure_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean rollup measures of each extracted cohort."""
-    rows = cohorts(spark, data_dir)
+    rows = cohorts(spark, data_dir, revenue_only=True)
     applicant = F.col("is_site_applicant") == F.lit("Yes")
     return rows.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -371,7 +372,8 @@ def exposure_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_by_residence_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and residence type revenue, ordered by residence type
     descending (NULL last), then account."""
-    facts = C.site_user_facts(tables.distinct_sessions(spark, data_dir))
+    facts = C.site_user_facts(tables.site_sessions(spark, data_dir))
+    facts = tables.copies_once(facts.select("session_id", "account_id", "residence_type", *C.REVENUE_COLUMNS), "session_id")
     rolled = facts.groupBy("account_id", "residence_type").agg(
         C.null_safe_total(C.REVENUE_COLUMNS).cast("decimal(38,2)").alias("revenue")
     )
@@ -381,7 +383,9 @@ def rollup_by_residence_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and NULL-safe revenue total per account."""
     return (
-        tables.distinct_sessions(spark, data_dir)
+        tables.copies_once(
+            tables.site_sessions(spark, data_dir).select("session_id", "account_id", *C.REVENUE_COLUMNS), "session_id"
+        )
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
@@ -415,8 +419,11 @@ def ratio_metrics_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per applicant, per site user and impressions per applicant by
     device type; NULL where the denominator is 0."""
     measure_cols = C.REVENUE_COLUMNS + C.IMPRESSION_COLUMNS
+    sessions = tables.site_sessions(spark, data_dir).select(
+        "session_id", "account_id", "device_type", "is_site_applicant", "is_site_user", *measure_cols
+    )
     per = _per_account_flags(
-        tables.distinct_sessions(spark, data_dir),
+        tables.copies_once(sessions, "session_id"),
         "device_type",
         [F.sum(c).alias(c) for c in measure_cols],
     )
@@ -448,7 +455,9 @@ def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per normalised (location, label) and how many raw spellings map
     to each."""
-    ev = tables.distinct_events(spark, data_dir).select(
+    ev = tables.copies_once(
+        tables.funnel_events(spark, data_dir).select("event_id", "location", "label"), "event_id"
+    ).select(
         normalize_text(F.col("location")).alias("location_norm"),
         normalize_text(F.col("label")).alias("label_norm"),
         "location",
@@ -467,8 +476,12 @@ def account_funnel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     applicant flag and first event time inside the study window."""
     qualifying = (F.col("location") == F.lit(C.EXPOSURE_LOCATION)) & (F.col("label") == F.lit(C.EXPOSURE_LABEL))
     ev = (
-        tables.distinct_events(spark, data_dir)
-        .where(F.col("account_id").isNotNull() & C.CLICK_WINDOW.contains(F.col("event_ts")))
+        tables.copies_once(
+            tables.funnel_events(spark, data_dir)
+            .where(F.col("account_id").isNotNull() & C.CLICK_WINDOW.contains(F.col("event_ts")))
+            .select("event_id", "account_id", "event_ts", "location", "label"),
+            "event_id",
+        )
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -477,8 +490,12 @@ def account_funnel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     se = (
-        tables.distinct_sessions(spark, data_dir)
-        .where(C.FACT_WINDOW.contains(F.col("session_ts")))
+        tables.copies_once(
+            tables.site_sessions(spark, data_dir)
+            .where(C.FACT_WINDOW.contains(F.col("session_ts")))
+            .select("session_id", "account_id", "is_site_applicant"),
+            "session_id",
+        )
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
@@ -499,9 +516,9 @@ def account_funnel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_utc(spark: SparkSession, data_dir: str, zone: str = "America/Chicago") -> DataFrame:
     """Event time converted from local wall time to UTC, and the collector's
     delay in whole seconds (late when over one day)."""
-    ev = tables.distinct_events(spark, data_dir).select(
-        "event_id", local_to_utc(F.col("event_ts"), zone).alias("event_ts_utc"), "received_ts"
-    )
+    ev = tables.copies_once(
+        tables.funnel_events(spark, data_dir).select("event_id", "event_ts", "received_ts"), "event_id"
+    ).select("event_id", local_to_utc(F.col("event_ts"), zone).alias("event_ts_utc"), "received_ts")
     delay = whole_seconds(F.col("event_ts_utc"), F.col("received_ts"))
     return ev.select("event_id", "event_ts_utc", delay.alias("delay_seconds")).withColumn(
         "is_late", F.col("delay_seconds") > F.lit(86400)
@@ -511,9 +528,9 @@ def event_time_utc(spark: SparkSession, data_dir: str, zone: str = "America/Chic
 def parse_client_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Browser-reported time parsed, and its skew against the event time in
     whole seconds."""
-    ev = tables.distinct_events(spark, data_dir).select(
-        "event_id", "event_ts", parse_client_ts(F.col("client_ts_text")).alias("client_ts")
-    )
+    ev = tables.copies_once(
+        tables.funnel_events(spark, data_dir).select("event_id", "event_ts", "client_ts_text"), "event_id"
+    ).select("event_id", "event_ts", parse_client_ts(F.col("client_ts_text")).alias("client_ts"))
     return ev.select(
         "event_id", "client_ts", whole_seconds(F.col("event_ts"), F.col("client_ts")).alias("skew_seconds")
     )
@@ -521,5 +538,5 @@ def parse_client_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bool_to_yes_no(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's funnel flags as Yes/No text (NULL means No)."""
-    s = tables.distinct_sessions(spark, data_dir)
+    s = tables.copies_once(tables.site_sessions(spark, data_dir).select("session_id", *C.YES_NO_FLAGS), "session_id")
     return s.select("session_id", *[yes_no_text(F.col(c)).alias(c) for c in C.YES_NO_FLAGS])

@@ -67,7 +67,7 @@ PLANTED_EFFECTS = [0.0, 0.3]
 
 
 def _filled_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.fill_missing_by_type(units(spark, data_dir))
+    return K.fill_missing_by_type(units(spark, data_dir, NUMERIC_COVARIATES + CATEGORICAL_COVARIATES))
 
 
 def _scores(df: DataFrame, indicators, zterms, intercept: float) -> DataFrame:
@@ -79,7 +79,7 @@ def _scores(df: DataFrame, indicators, zterms, intercept: float) -> DataFrame:
 
 def add_random_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded simulated covariates for every study unit."""
-    u = units(spark, data_dir).select("unit_id")
+    u = units(spark, data_dir, [])
     return G.add_random_columns(u, "unit_id", SEED, SIMULATED_COVARIATES)
 
 

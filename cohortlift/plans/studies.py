@@ -15,7 +15,7 @@ from cohortlift.operators import proportions as P
 from cohortlift.operators import propensity as PS
 from cohortlift.operators import ranks as R
 from cohortlift.operators import summaries as S
-from cohortlift.plans.study_tables import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES, units
+from cohortlift.plans.study_tables import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES, _arms, units
 
 STUDY_OUTCOMES = ["total_rpa", "total_rpu", "unique_purchase_clicks", "total_revenue"]
 
@@ -119,7 +119,7 @@ def propensity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _density_arms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.two_arms(units(spark, data_dir))
+    return _arms(spark, data_dir, ["q2b_density", "total_revenue"])
 
 
 def match_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def study_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = save_table(M.match_nearest(scored, "unit_id", "propensity_score", "treated"), f"{out}/pairs")
     matched = M.matched_table(scored, pairs)
     raw_arms = K.two_arms(scored)
-    matched_arms = K.two_arms(matched.drop("treated"))
+    matched_arms = cut_lineage(K.two_arms(matched.drop("treated")))
     outcomes = STUDY_OUTCOMES + ["site_applicant_num"]
     raw = R.rank_test(raw_arms, "treated", ["total_rpa"])
     after = R.rank_test(matched_arms, "treated", outcomes)
@@ -223,7 +223,7 @@ def study_without_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = _prepared(spark, data_dir).withColumn("applicant", threshold_code(F.col("is_site_applicant")))
     scored = save_table(filled.withColumn("propensity_score", _glm(filled).score()), f"{out}/scored_units")
     pairs = save_table(M.match_greedy(scored, "unit_id", "propensity_score", "treated"), f"{out}/pairs")
-    matched = scored.join(M.pair_rows(pairs).select("unit_id"), "unit_id", "left_semi")
+    matched = cut_lineage(scored.join(M.pair_rows(pairs).select("unit_id"), "unit_id", "left_semi"))
     outcomes = STUDY_OUTCOMES + ["applicant"]
     cols = ["stage", "outcome", "n_treated", "n_control", "mean_treated", "mean_control", "u", "w", "z", "p_value", "chi2", "chi2_p"]
 

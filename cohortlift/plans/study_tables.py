@@ -48,12 +48,17 @@ SQUARE_FOOTAGE_RANGE = (500.0, 6000.0)
 REPLACEMENT_RANGE = (80000.0, 1200000.0)
 
 
-def units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.distinct_units(spark, data_dir)
+def units(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct study units, projected to ``columns`` (plus the key)."""
+    return tables.distinct_units(spark, data_dir, columns)
 
 
-def _arms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.two_arms(units(spark, data_dir))
+def _arms(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Units with one of the two exact arm labels (filtered before the
+    DISTINCT, so the filter reaches the scan) and a ``treated`` flag."""
+    rows = tables.study_units(spark, data_dir).where(F.col("cohort_type").isin(K.TREATED_LABEL, K.CONTROL_LABEL))
+    rows = rows.select("unit_id", "cohort_type", *[c for c in columns if c not in ("unit_id", "cohort_type")])
+    return K.two_arms(tables.copies_once(rows, "unit_id"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -382,18 +387,19 @@ def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five units by unit id (a distributed top-k, not a sort)."""
-    return units(spark, data_dir).select("unit_id", "cohort_type", "total_rpa").orderBy("unit_id").limit(5)
+    return units(spark, data_dir, ["cohort_type", "total_rpa"]).select("unit_id", "cohort_type", "total_rpa").orderBy("unit_id").limit(5)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per arm label, largest first."""
-    return S.value_counts(units(spark, data_dir), "cohort_type", "units")
+    return S.value_counts(units(spark, data_dir, ["cohort_type"]), "cohort_type", "units")
 
 
 def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean outcomes and applicant rate per arm label, NULLs skipped."""
+    cols = ["cohort_type", "total_rpa", "total_rpu", "total_revenue", "replacement_amount_number", "is_site_applicant"]
     return S.group_means(
-        units(spark, data_dir),
+        units(spark, data_dir, cols),
         "cohort_type",
         {
             "mean_total_rpa": F.col("total_rpa"),
@@ -407,18 +413,18 @@ def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def success_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants (successes) and units (trials) per arm; both arms always."""
-    c = P.success_counts(_arms(spark, data_dir).withColumn("_s", yes_no_flag(F.col("is_site_applicant"))), "treated", "_s")
+    c = P.success_counts(_arms(spark, data_dir, ["is_site_applicant"]).withColumn("_s", yes_no_flag(F.col("is_site_applicant"))), "treated", "_s")
     return c.select(F.expr("stack(2, 'treated', x1, n1, 'control', x0, n0) AS (arm, successes, trials)"))
 
 
 def treatment_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boolean treatment from the exact arm label."""
-    return units(spark, data_dir).select("unit_id", "cohort_type", K.is_treated(F.col("cohort_type")).alias("treated"))
+    return units(spark, data_dir, ["cohort_type"]).select("unit_id", "cohort_type", K.is_treated(F.col("cohort_type")).alias("treated"))
 
 
 def yes_no_to_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yes/No outcomes as 0/1, tolerant of case and surrounding white space."""
-    return units(spark, data_dir).select(
+    return units(spark, data_dir, ["is_site_applicant", "is_site_customer"]).select(
         "unit_id",
         yes_no_flag(F.col("is_site_applicant")).alias("site_applicant_num"),
         yes_no_flag(F.col("is_site_customer")).alias("site_customer_num"),
@@ -427,7 +433,7 @@ def yes_no_to_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yes/No outcomes recoded by string thresholds in binary order."""
-    return units(spark, data_dir).select(
+    return units(spark, data_dir, ["is_site_applicant", "is_site_customer"]).select(
         "unit_id",
         threshold_code(F.col("is_site_applicant")).alias("applicant_code"),
         threshold_code(F.col("is_site_customer")).alias("customer_code"),
@@ -443,7 +449,7 @@ def indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         "residence_type": "is_single_family",
         "construction_type": "is_brick",
     }
-    return units(spark, data_dir).select(
+    return units(spark, data_dir, CATEGORICAL_COVARIATES).select(
         "unit_id", *[K.indicator(F.col(c), lvl).alias(names[c]) for c, lvl, _ in EXPOSURE_INDICATORS]
     )
 
@@ -455,7 +461,7 @@ def fill_missing_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Square footage and replacement amount bounded to plausible ranges."""
-    return units(spark, data_dir).select(
+    return units(spark, data_dir, ["square_footage", "replacement_amount_number"]).select(
         "unit_id",
         clip(F.col("square_footage"), *SQUARE_FOOTAGE_RANGE).alias("square_footage_clipped"),
         clip(F.col("replacement_amount_number"), *REPLACEMENT_RANGE).alias("replacement_clipped"),
@@ -464,14 +470,14 @@ def clip_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replacement amount as a z-score (population mean, sample sd)."""
-    u = units(spark, data_dir)
+    u = units(spark, data_dir, ["replacement_amount_number"])
     m, s = K.mean_and_sd(u, ["replacement_amount_number"])["replacement_amount_number"]
     return u.select("unit_id", K.zscore(F.col("replacement_amount_number"), m, s).alias("z"))
 
 
 def linear_logit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed linear exposure score and its logistic probability."""
-    u = units(spark, data_dir)
+    u = units(spark, data_dir, CATEGORICAL_COVARIATES + NUMERIC_COVARIATES)
     stats = K.mean_and_sd(u, [c for c, _ in EXPOSURE_ZTERMS])
     terms = [(w, K.indicator(F.col(c), lvl)) for c, lvl, w in EXPOSURE_INDICATORS]
     terms += [(w, K.zscore(F.col(c), *stats[c])) for c, w in EXPOSURE_ZTERMS]
@@ -481,55 +487,55 @@ def linear_logit_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skewness_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population skewness g1 of the outcomes, all units pooled."""
-    return S.skewness(units(spark, data_dir), SKEW_OUTCOMES, adjusted=False)
+    return S.skewness(units(spark, data_dir, SKEW_OUTCOMES), SKEW_OUTCOMES, adjusted=False)
 
 
 def skewness_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample-adjusted skewness G1 of the outcomes, all units pooled."""
-    return S.skewness(units(spark, data_dir), SKEW_OUTCOMES, adjusted=True)
+    return S.skewness(units(spark, data_dir, SKEW_OUTCOMES), SKEW_OUTCOMES, adjusted=True)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot statistics of total_rpa per arm."""
-    return S.box_stats(_arms(spark, data_dir), "cohort_type", "total_rpa")
+    return S.box_stats(_arms(spark, data_dir, ["total_rpa"]), "cohort_type", "total_rpa")
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based quartiles and exact whiskers of total_revenue per arm."""
-    return S.approx_box_stats(_arms(spark, data_dir), "cohort_type", "total_revenue")
+    return S.approx_box_stats(_arms(spark, data_dir, ["total_revenue"]), "cohort_type", "total_revenue")
 
 
 def histogram_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty bins of unique_bridge_clicks over each arm's own range."""
-    return S.histogram(_arms(spark, data_dir), "cohort_type", "unique_bridge_clicks", 30, shared=False)
+    return S.histogram(_arms(spark, data_dir, ["unique_bridge_clicks"]), "cohort_type", "unique_bridge_clicks", 30, shared=False)
 
 
 def histogram_shared_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty right-closed bins of unique_bridge_clicks shared by both arms."""
-    return S.histogram(_arms(spark, data_dir), "cohort_type", "unique_bridge_clicks", 30, shared=True)
+    return S.histogram(_arms(spark, data_dir, ["unique_bridge_clicks"]), "cohort_type", "unique_bridge_clicks", 30, shared=True)
 
 
 def midranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled midrank of each unit's total revenue."""
-    return R.midranks(_arms(spark, data_dir), "unit_id", "total_revenue")
+    return R.midranks(_arms(spark, data_dir, ["total_revenue"]), "unit_id", "total_revenue")
 
 
 def mann_whitney_u(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank test per outcome reporting the exposed arm's U."""
-    t = R.rank_test(_arms(spark, data_dir), "treated", RANK_OUTCOMES)
+    t = R.rank_test(_arms(spark, data_dir, RANK_OUTCOMES), "treated", RANK_OUTCOMES)
     return t.select("outcome", "n_treated", "n_control", "u", "z", "p_value")
 
 
 def wilcoxon_rank_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank test per outcome reporting the unexposed arm's W."""
-    t = R.rank_test(_arms(spark, data_dir), "treated", RANK_OUTCOMES)
+    t = R.rank_test(_arms(spark, data_dir, RANK_OUTCOMES), "treated", RANK_OUTCOMES)
     return t.select("outcome", "n_treated", "n_control", "w", (-F.col("z")).alias("z"), "p_value")
 
 
 def naive_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total_rpa per arm before matching (missing counts as 0), with a
     two-sided rank test: the comparison that ignores who chose to click."""
-    arms = _arms(spark, data_dir).withColumn("total_rpa", F.coalesce(F.col("total_rpa"), F.lit(0.0)))
+    arms = _arms(spark, data_dir, ["total_rpa"]).withColumn("total_rpa", F.coalesce(F.col("total_rpa"), F.lit(0.0)))
     t = R.rank_test(arms, "treated", ["total_rpa"])
     return t.select(
         "n_treated",
@@ -544,7 +550,7 @@ def naive_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _applicant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    arms = _arms(spark, data_dir).withColumn("_s", yes_no_flag(F.col("is_site_applicant")))
+    arms = _arms(spark, data_dir, ["is_site_applicant"]).withColumn("_s", yes_no_flag(F.col("is_site_applicant")))
     return P.success_counts(arms, "treated", "_s")
 
 
@@ -560,7 +566,7 @@ def two_proportion_chisq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric covariates with NULL/NaN replaced by the column's exact median."""
-    u = units(spark, data_dir)
+    u = units(spark, data_dir, NUMERIC_COVARIATES)
     cols = [F.col(c).cast("double").alias(c) for c in NUMERIC_COVARIATES]
     long = u.select(*cols).unpivot([], NUMERIC_COVARIATES, "column", "value").where(~F.isnan("value"))
     _, med = exact_quantiles(long, ["column"], "value", [0.5])
@@ -585,7 +591,7 @@ def category_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical covariates with NULL replaced by the column's mode."""
-    u = units(spark, data_dir)
+    u = units(spark, data_dir, CATEGORICAL_COVARIATES)
     modes = category_modes(u, CATEGORICAL_COVARIATES)
     return u.select(
         "unit_id", *[F.coalesce(F.col(c), F.lit(modes[c]).cast("string")).alias(c) for c in CATEGORICAL_COVARIATES]
@@ -596,7 +602,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residence type one-hot encoded against the levels seen in the data."""
     from cohortlift.operators.propensity import category_levels
 
-    u = units(spark, data_dir)
+    u = units(spark, data_dir, ["residence_type"])
     levels = category_levels(u, ["residence_type"])["residence_type"]
     encoded = F.array(*[K.indicator(F.col("residence_type"), lv) for lv in levels]) if levels else F.array().cast("array<int>")
     return u.select(

@@ -4,7 +4,7 @@ Every reader takes the folder that holds the tables and reads
 ``<folder>/<name>.parquet`` with a declared schema, so a change upstream
 fails loudly instead of silently changing types.  The ``distinct_*`` helpers
 remove repeated deliveries: rows that agree on the table's key are copies, so
-de-duplicating on the key alone is exact and shuffles only by that key.
+a DISTINCT over any projection that keeps the key is exact.
 """
 
 from __future__ import annotations
@@ -113,10 +113,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key.  Rows sharing a key are exact copies in these tables,
-    so this equals a full-row DISTINCT while hashing only the key."""
-    return df.dropDuplicates([key])
+def copies_once(df: DataFrame, key: str) -> DataFrame:
+    """Each row once.  Rows that share ``key`` are exact copies in these
+    tables, so this equals de-duplicating on the key.  It is a plain
+    DISTINCT (a hash aggregate with map-side combine) and callers apply
+    filters and projections first, keeping ``key``: filters then reach the
+    Parquet scan and only the needed columns are shuffled."""
+    if key not in df.columns:
+        raise ValueError(f"the projection must keep the key {key!r}")
+    return df.distinct()
 
 
 def funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,16 +136,13 @@ def study_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_units")
 
 
-def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_by_key(funnel_events(spark, data_dir), "event_id")
-
-
-def distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_by_key(site_sessions(spark, data_dir), "session_id")
-
-
-def distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_by_key(study_units(spark, data_dir), "unit_id")
+def distinct_units(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Study units once each, optionally projected to ``columns`` (the key
+    is always kept)."""
+    u = study_units(spark, data_dir)
+    if columns is not None:
+        u = u.select("unit_id", *[c for c in columns if c != "unit_id"])
+    return copies_once(u, "unit_id")
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

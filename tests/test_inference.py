@@ -59,7 +59,7 @@ def test_rank_test_empty_arm_and_constant(spark):
 
 def test_rank_test_on_study_units_matches_brute_force(spark, sf001):
     rows = ST.mann_whitney_u(spark, sf001).collect()
-    arms = ST._arms(spark, sf001).select("treated", *ST.RANK_OUTCOMES).collect()
+    arms = ST._arms(spark, sf001, ST.RANK_OUTCOMES).select("treated", *ST.RANK_OUTCOMES).collect()
     for r in rows:
         t = [float(a[r["outcome"]]) for a in arms if a["treated"] and a[r["outcome"]] is not None]
         c = [float(a[r["outcome"]]) for a in arms if not a["treated"] and a[r["outcome"]] is not None]
@@ -134,7 +134,7 @@ def test_median_of_even_count(spark):
 
 def test_approx_box_stats_rank_error(spark, sf001):
     rows = {r["cohort_type"]: r for r in ST.approx_box_stats(spark, sf001).collect()}
-    arms = ST._arms(spark, sf001).select("cohort_type", "total_revenue").where(F.col("total_revenue").isNotNull()).collect()
+    arms = ST._arms(spark, sf001, ["total_revenue"]).select("cohort_type", "total_revenue").where(F.col("total_revenue").isNotNull()).collect()
     for label, r in rows.items():
         s = sorted(a["total_revenue"] for a in arms if a["cohort_type"] == label)
         n = len(s)
