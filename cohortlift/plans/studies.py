@@ -199,7 +199,10 @@ def study_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = STUDY_OUTCOMES + ["site_applicant_num"]
     raw = R.rank_test(raw_arms, "treated", ["total_rpa"])
     after = R.rank_test(matched_arms, "treated", outcomes)
-    distinct_controls = pairs.agg(F.count_distinct("control_id").alias("distinct_controls")).collect()[0][0]
+    # Distinct controls among the counted control rows (exact control label).
+    distinct_controls = (
+        matched_arms.where(~F.col("treated")).agg(F.count_distinct("unit_id").alias("n")).collect()[0]["n"]
+    )
     cols = ["stage", "outcome", "n_treated", "n_control", "distinct_controls", "mean_treated", "mean_control", "u", "z", "p_value"]
     result = _stage(raw, "raw").withColumn("distinct_controls", F.lit(None).cast("bigint")).select(*cols).unionByName(
         _stage(after, "matched").withColumn("distinct_controls", F.lit(distinct_controls).cast("bigint")).select(*cols)
