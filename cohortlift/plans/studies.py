@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.config import cut_lineage, job_dir
 from cohortlift.functions.text import threshold_code, yes_no_flag
+from cohortlift.operators import balance as B
 from cohortlift.operators import cleaning as K
 from cohortlift.operators import matching as M
 from cohortlift.operators import proportions as P
@@ -179,6 +180,26 @@ def matched_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gap_row(scored, "raw").unionByName(_gap_row(matched, "matched"))
 
 
+def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did matching balance the arms?  Standardised mean differences of
+    every propensity term (the four numeric covariates and one indicator per
+    level of each categorical covariate) before matching and over the
+    matched table of the unpenalised-model, reuse-allowed match."""
+    filled = _prepared(spark, data_dir)
+    scored = cut_lineage(filled.withColumn("propensity_score", _glm(filled).score()))
+    pairs = M.match_nearest(scored, "unit_id", "propensity_score", "treated")
+    matched = M.matched_table(scored, pairs)
+    design = PS.build_design(filled, NUMERIC_COVARIATES, CATEGORICAL_COVARIATES, drop_first=False)
+    terms = list(zip(design.names, design.terms()))
+    return (
+        B.standardized_differences(scored, "treated", terms)
+        .withColumn("stage", F.lit("raw"))
+        .unionByName(B.standardized_differences(matched, "treated", terms).withColumn("stage", F.lit("matched")))
+        .select("stage", "position", "covariate", "n_treated", "n_control", "mean_treated", "mean_control",
+                "var_treated", "var_control", "smd")
+    )
+
+
 def _stage(tests: DataFrame, stage: str) -> DataFrame:
     return tests.withColumn("stage", F.lit(stage))
 

@@ -26,6 +26,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
