@@ -23,19 +23,20 @@ def standardized_differences(df: DataFrame, treated: str, terms: list[tuple[str,
     ``covariate``, arm sizes over non-NULL values, arm means, arm sample
     variances and ``smd``.  ``smd`` is NULL when both variances are zero or
     an arm has fewer than two values."""
-    t = F.col(treated)
+    x = df.select(F.col(treated).alias("_t"), *[term.cast("double").alias(f"_x{i}") for i, (_, term) in enumerate(terms)])
+    t = F.col("_t")
     aggs = []
-    for i, (_, term) in enumerate(terms):
-        x = term.cast("double")
+    for i in range(len(terms)):
+        x_i = F.col(f"_x{i}")
         aggs += [
-            F.count(F.when(t, x)).alias(f"nt{i}"),
-            F.count(F.when(~t, x)).alias(f"nc{i}"),
-            F.avg(F.when(t, x)).alias(f"mt{i}"),
-            F.avg(F.when(~t, x)).alias(f"mc{i}"),
-            F.var_samp(F.when(t, x)).alias(f"vt{i}"),
-            F.var_samp(F.when(~t, x)).alias(f"vc{i}"),
+            F.count(F.when(t, x_i)).alias(f"nt{i}"),
+            F.count(F.when(~t, x_i)).alias(f"nc{i}"),
+            F.avg(F.when(t, x_i)).alias(f"mt{i}"),
+            F.avg(F.when(~t, x_i)).alias(f"mc{i}"),
+            F.var_samp(F.when(t, x_i)).alias(f"vt{i}"),
+            F.var_samp(F.when(~t, x_i)).alias(f"vc{i}"),
         ]
-    wide = df.agg(*aggs)
+    wide = x.agg(*aggs)
     rows = F.array(
         *[
             F.struct(

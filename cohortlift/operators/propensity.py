@@ -132,8 +132,11 @@ def check_full_rank(df: DataFrame, design: Design) -> None:
     terms = [F.lit(1.0)] + design.terms()
     names = ["intercept"] + design.names
     p = len(terms)
-    aggs = [F.sum(terms[i] * terms[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = df.agg(*aggs).collect()[0]
+    # Terms are projected once, so the aggregation multiplies plain columns
+    # instead of repeating every indicator expression in p products.
+    x = df.select(*[t.alias(f"_x{i}") for i, t in enumerate(terms)])
+    aggs = [F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
+    row = x.agg(*aggs).collect()[0]
     g = np.zeros((p, p))
     for i in range(p):
         for j in range(i, p):

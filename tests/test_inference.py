@@ -146,3 +146,21 @@ def test_approx_box_stats_rank_error(spark, sf001):
         lo, hi = r["q1"] - 1.5 * (r["q3"] - r["q1"]), r["q3"] + 1.5 * (r["q3"] - r["q1"])
         inside = [v for v in s if lo <= v <= hi]
         assert (r["lower_whisker"], r["upper_whisker"]) == (min(inside), max(inside))
+
+
+def test_bucket_is_count_of_cuts_below(spark):
+    import bisect
+    import random
+
+    from cohortlift.operators.ordering import bucket_of
+
+    rng = random.Random(3)
+    for n in [1, 2, 3, 7, 255]:
+        cuts = sorted({rng.uniform(-5, 5) for _ in range(n)})
+        vals = [rng.uniform(-6, 6) for _ in range(200)] + cuts + [float("nan"), -1e300, 1e300]
+        df = spark.createDataFrame([("g", v) for v in vals] + [("h", 0.0)], "g string, v double")
+        got = df.select("g", "v", bucket_of(["g"], "v", {("g",): cuts}).alias("b")).collect()
+        for r in got:
+            v = r["v"]
+            want = 0 if r["g"] == "h" else (len(cuts) if v != v else bisect.bisect_left(cuts, v))
+            assert r["b"] == want
