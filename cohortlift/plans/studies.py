@@ -56,9 +56,12 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct units, treated when the label is exactly the treated label,
-    with every missing value filled by type."""
+    with every missing value filled by type.  The table is read by the level
+    scan, the rank check, every solver pass and the scoring, so it is
+    materialised once instead of repeating the scan and the de-duplication
+    shuffle for each of them."""
     u = units(spark, data_dir).withColumn("treated", K.is_treated(F.col("cohort_type")))
-    return K.fill_missing_by_type(u)
+    return cut_lineage(K.fill_missing_by_type(u))
 
 
 def _glm(filled: DataFrame, allow_separation: bool = True) -> PS.FittedModel:
