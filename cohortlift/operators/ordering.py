@@ -36,16 +36,6 @@ def value_cuts(
     return cuts
 
 
-def _cuts_below(v: Column, cuts: list[float], lo: int, hi: int) -> Column:
-    """Number of the sorted ``cuts`` strictly below ``v``, given that it lies
-    in ``[lo, hi]``: a balanced tree of comparisons (depth log2 of the cut
-    count) that stays inside generated code."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(F.lit(cuts[mid]) < v, _cuts_below(v, cuts, mid + 1, hi)).otherwise(_cuts_below(v, cuts, lo, mid))
-
-
 def bucket_of(group_cols: list[str], value: str, cuts: dict[tuple, list[float]]) -> Column:
     """Bucket number: how many cuts lie strictly below the value, so equal
     values always share a bucket."""
@@ -54,7 +44,10 @@ def bucket_of(group_cols: list[str], value: str, cuts: dict[tuple, list[float]])
     for key, cs in cuts.items():
         if not cs:
             continue
-        n_below = _cuts_below(v, cs, 0, len(cs))
+        # One short lambda over a literal array: compiles in a moment, where
+        # an expression tree of 2 * cuts comparisons per group took seconds.
+        arr = F.array(*[F.lit(c) for c in cs])
+        n_below = F.size(F.filter(arr, lambda c: c < v))
         match = F.lit(True)
         for g, k in zip(group_cols, key):
             match = match & (F.col(g) == F.lit(k)) if k is not None else match & F.col(g).isNull()
