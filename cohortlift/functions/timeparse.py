@@ -44,28 +44,32 @@ _US = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,9})
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?)?$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+# Separators of both shapes; a text that passed one of the patterns splits
+# into 3 (date), 6 (date and time) or 7 (with fraction) digit tokens.
+_SEPARATORS = r"[-/ :T.]"
 
 
 def parse_client_ts(text: Column) -> Column:
     """Parse browser time text given month-first (``9/14/2020 13:05:07``) or
     ISO (``2020-09-14T13:05:07``); a date alone means midnight.  Surrounding
-    spaces are ignored; junk and impossible dates or times give NULL."""
+    spaces are ignored; junk and impossible dates or times give NULL.  Each
+    text is matched against the two shapes and split once, rather than
+    running one regular expression per field."""
     t = strip_all_space(text)
     us = t.rlike(_US)
     iso = t.rlike(_ISO)
+    tokens = F.split(t, _SEPARATORS)
 
     def pick(us_idx: int, iso_idx: int) -> Column:
-        return F.when(us, _part(t, _US, us_idx)).when(iso, _part(t, _ISO, iso_idx))
-
-    year = pick(3, 1).cast("int")
-    month = pick(1, 2).cast("int")
-    day = pick(2, 3).cast("int")
-    hour = F.coalesce(F.nullif(pick(4, 4), F.lit("")).cast("int"), F.lit(0))
-    minute = F.coalesce(F.nullif(pick(5, 5), F.lit("")).cast("int"), F.lit(0))
-    sec_whole = F.coalesce(F.nullif(pick(6, 6), F.lit("")).cast("int"), F.lit(0))
-    frac = F.coalesce(F.nullif(pick(7, 7), F.lit("")), F.lit(""))
+        return F.when(us, F.get(tokens, us_idx)).when(iso, F.get(tokens, iso_idx))
+
+    year = pick(2, 0).cast("int")
+    month = pick(0, 1).cast("int")
+    day = pick(1, 2).cast("int")
+    hour = F.coalesce(pick(3, 3).cast("int"), F.lit(0))
+    minute = F.coalesce(pick(4, 4).cast("int"), F.lit(0))
+    sec_whole = F.coalesce(pick(5, 5).cast("int"), F.lit(0))
+    frac = F.coalesce(F.concat(F.lit("."), pick(6, 6)), F.lit(""))
     seconds = F.concat(sec_whole.cast("string"), frac).cast("decimal(16,9)").cast("decimal(8,6)")
     valid = (
         (us | iso)

@@ -457,16 +457,17 @@ def normalized_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     to each."""
     ev = tables.copies_once(
         tables.funnel_events(spark, data_dir).select("event_id", "location", "label"), "event_id"
-    ).select(
+    )
+    # Two-level count: events per raw spelling first (map-side combined, so
+    # hot labels collapse early), then normalise the few raw spellings, not
+    # every event, and fold them into one row per normalised pair.
+    per_raw = ev.groupBy("location", "label").agg(F.count(F.lit(1)).alias("n"))
+    normalised = per_raw.select(
         normalize_text(F.col("location")).alias("location_norm"),
         normalize_text(F.col("label")).alias("label_norm"),
-        "location",
-        "label",
+        "n",
     )
-    # Two-level count: (normalised, raw) pairs first, which pre-aggregates hot
-    # labels, then one row per normalised pair.
-    per_raw = ev.groupBy("location_norm", "label_norm", "location", "label").agg(F.count(F.lit(1)).alias("n"))
-    return per_raw.groupBy("location_norm", "label_norm").agg(
+    return normalised.groupBy("location_norm", "label_norm").agg(
         F.sum("n").alias("events"), F.count(F.lit(1)).alias("raw_variants")
     )
 
