@@ -4,7 +4,7 @@ not depend on the session time zone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.functions.text import strip_all_space
@@ -49,17 +49,7 @@ _ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?)?$"
 _SEPARATORS = r"[-/ :T.]"
 
 
-def parse_client_ts(text: Column) -> Column:
-    """Parse browser time text given month-first (``9/14/2020 13:05:07``) or
-    ISO (``2020-09-14T13:05:07``); a date alone means midnight.  Surrounding
-    spaces are ignored; junk and impossible dates or times give NULL.  Each
-    text is matched against the two shapes and split once, rather than
-    running one regular expression per field."""
-    t = strip_all_space(text)
-    us = t.rlike(_US)
-    iso = t.rlike(_ISO)
-    tokens = F.split(t, _SEPARATORS)
-
+def _parse_shapes(us: Column, iso: Column, tokens: Column) -> Column:
     def pick(us_idx: int, iso_idx: int) -> Column:
         return F.when(us, F.get(tokens, us_idx)).when(iso, F.get(tokens, iso_idx))
 
@@ -80,3 +70,30 @@ def parse_client_ts(text: Column) -> Column:
         & sec_whole.between(0, 59)
     )
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+
+
+def parse_client_ts(text: Column) -> Column:
+    """Parse browser time text given month-first (``9/14/2020 13:05:07``) or
+    ISO (``2020-09-14T13:05:07``); a date alone means midnight.  Surrounding
+    spaces are ignored; junk and impossible dates or times give NULL.  For
+    whole tables prefer :func:`with_client_ts`, which evaluates the shared
+    parts once per row."""
+    t = strip_all_space(text)
+    return _parse_shapes(t.rlike(_US), t.rlike(_ISO), F.split(t, _SEPARATORS))
+
+
+def with_client_ts(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` with ``out``, the time parsed from column ``text`` as by
+    :func:`parse_client_ts`.  The stripped text, its two shape tests and its
+    tokens are projected first, so each runs once per row instead of once
+    in every branch that reads a field."""
+    cols = [c for c in df.columns if c != out]
+    t = strip_all_space(F.col(text))
+    shaped = df.select(
+        *cols,
+        t.rlike(_US).alias("_ct_us"),
+        t.rlike(_ISO).alias("_ct_iso"),
+        F.split(t, _SEPARATORS).alias("_ct_tokens"),
+    )
+    parsed = _parse_shapes(F.col("_ct_us"), F.col("_ct_iso"), F.col("_ct_tokens"))
+    return shaped.select(*cols, parsed.alias(out))

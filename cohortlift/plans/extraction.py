@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.config import cut_lineage, job_dir
 from cohortlift.functions.text import normalize_text, yes_no_text
-from cohortlift.functions.timeparse import local_to_utc, parse_client_ts, whole_seconds
+from cohortlift.functions.timeparse import local_to_utc, whole_seconds, with_client_ts
 from cohortlift.operators import cohorts as C
 from cohortlift.sources import tables
 from cohortlift.sources.csv_exports import write_headed_csv
@@ -529,9 +529,10 @@ def event_time_utc(spark: SparkSession, data_dir: str, zone: str = "America/Chic
 def parse_client_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Browser-reported time parsed, and its skew against the event time in
     whole seconds."""
-    ev = tables.copies_once(
+    rows = tables.copies_once(
         tables.funnel_events(spark, data_dir).select("event_id", "event_ts", "client_ts_text"), "event_id"
-    ).select("event_id", "event_ts", parse_client_ts(F.col("client_ts_text")).alias("client_ts"))
+    )
+    ev = with_client_ts(rows, "client_ts_text", "client_ts")
     return ev.select(
         "event_id", "client_ts", whole_seconds(F.col("event_ts"), F.col("client_ts")).alias("skew_seconds")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.config import job_dir
-from cohortlift.functions.timeparse import parse_client_ts
+from cohortlift.functions.timeparse import with_client_ts
 from cohortlift.sources import tables
 from cohortlift.sources.merge import merge_by_key
 from cohortlift.streaming.sources import read_stream
@@ -23,9 +23,7 @@ SESSION_COLUMNS = (
 
 
 def _clean_events(events: DataFrame) -> DataFrame:
-    return events.withColumn("client_ts", parse_client_ts(F.col("client_ts_text"))).withColumn(
-        "event_date", F.to_date("event_ts")
-    )
+    return with_client_ts(events, "client_ts_text", "client_ts").withColumn("event_date", F.to_date("event_ts"))
 
 
 def ingest_funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:

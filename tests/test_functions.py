@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlift.functions.text import normalize_text, threshold_code, yes_no_flag, yes_no_text
-from cohortlift.functions.timeparse import local_to_utc, ntz, parse_client_ts, whole_seconds
+from cohortlift.functions.timeparse import local_to_utc, ntz, parse_client_ts, whole_seconds, with_client_ts
 from cohortlift.operators.cleaning import fill_missing_by_type
 
 
@@ -56,6 +56,9 @@ def test_parse_client_ts(spark):
     df = one_col(spark, list(values))
     got = [r[0] for r in df.select(parse_client_ts(F.col("x"))).collect()]
     assert got == list(values.values())
+    table = with_client_ts(df.withColumn("k", F.monotonically_increasing_id()), "x", "ts").orderBy("k")
+    assert table.columns == ["x", "k", "ts"]
+    assert [r["ts"] for r in table.collect()] == list(values.values())
 
 
 def test_zone_conversion_and_whole_seconds(spark):
