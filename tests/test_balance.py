@@ -52,10 +52,12 @@ def test_standardized_differences_weights_repeated_rows(spark):
     assert r["smd"] == pytest.approx(np_smd([1.0, 2.0], [0.0, 0.0, 3.0]))
 
 
-def test_covariate_balance_matches_brute_force(spark, sf0001):
-    got = {(r["stage"], r["covariate"]): r for r in SS.covariate_balance(spark, sf0001).collect()}
-    scored = SS.propensity_score(spark, sf0001).collect()
-    filled = {r["unit_id"]: r for r in SS._prepared(spark, sf0001).collect()}
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_covariate_balance_matches_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {(r["stage"], r["covariate"]): r for r in SS.covariate_balance(spark, data_dir).collect()}
+    scored = SS.propensity_score(spark, data_dir).collect()
+    filled = {r["unit_id"]: r for r in SS._prepared(spark, data_dir).collect()}
     t = [r for r in scored if r["treated"]]
     c = [r for r in scored if not r["treated"]]
     nearest = brute_nearest_np(
