@@ -61,12 +61,15 @@ def with_counts_below(
     value: str,
     count_cols: list[str],
     buckets: int = DEFAULT_BUCKETS,
+    materialised: bool = False,
 ) -> DataFrame:
     """For a table with one row per (group, distinct value) and count columns,
     add ``<count>_below``: the sum of that count over strictly smaller values
     of the same group.  The counts table is used three times (cuts, bucket
-    totals, windows), so it is materialised once in the checkpoint folder."""
-    counts = cut_lineage(counts)
+    totals, windows), so it is materialised once in the checkpoint folder,
+    unless the caller says it already is."""
+    if not materialised:
+        counts = cut_lineage(counts)
     cuts = value_cuts(counts, group_cols, value, buckets)
     b = counts.withColumn("_bucket", bucket_of(group_cols, value, cuts))
     totals = b.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in count_cols])
@@ -104,7 +107,7 @@ def exact_quantiles(
     counts = cut_lineage(
         values.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_t"))
     )
-    ranked = with_counts_below(counts, group_cols, value, ["_t"], buckets)
+    ranked = with_counts_below(counts, group_cols, value, ["_t"], buckets, materialised=True)
     ns = {
         tuple(r[g] for g in group_cols): int(r["_n"])
         for r in counts.groupBy(*group_cols).agg(F.sum("_t").alias("_n")).collect()
