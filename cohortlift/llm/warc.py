@@ -165,7 +165,7 @@ def parse_record(record: bytes) -> tuple:
 _COLUMNS = {"record_type": "string", "record_id": "string", "url": "string", "refers_to": "string", "payload": "binary", "payload_bytes": "long", "payload_digest": "string"}
 
 
-def read_archives(archives: DataFrame, range_bytes: int = 8 << 20, columns: tuple[str, ...] = tuple(_COLUMNS)) -> DataFrame:
+def read_archives(archives: DataFrame, range_bytes: int = 16 << 20, columns: tuple[str, ...] = tuple(_COLUMNS)) -> DataFrame:
     """Records of all ``archives`` (path, bytes), read in tasks of ``range_bytes`` each.
 
     Damaged members are passed over.  ``columns`` chooses what to return; payloads are only
@@ -192,7 +192,7 @@ def read_archives(archives: DataFrame, range_bytes: int = 8 << 20, columns: tupl
     ranges = archives.where("bytes > 0").select(
         "path", "bytes", F.explode(F.expr(f"sequence(0L, bytes - 1, {range_bytes}L)")).alias("start")
     )
-    return ranges.repartition("path", "start").mapInPandas(read, ", ".join(f"{c} {_COLUMNS[c]}" for c in columns))
+    return ranges.repartition(max(1, ranges.count())).mapInPandas(read, ", ".join(f"{c} {_COLUMNS[c]}" for c in columns))
 
 
 def with_responses(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
