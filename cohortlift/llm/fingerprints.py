@@ -98,7 +98,8 @@ def next_to_each_other(docs: DataFrame, rows_per_range: int = 100_000) -> DataFr
     order = Window.orderBy("run")
     firsts = docs.groupBy(run.alias("run")).agg(F.min("doc_id").alias("first"))
     firsts = firsts.select("run", "first", F.coalesce(F.lag("run").over(order), F.max("run").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("to"))
-    placed = docs.withColumn("run", run).join(firsts.withColumnRenamed("run", "__run"), (F.col("run") == F.col("__run")) & F.col("doc_id").eqNullSafe(F.col("first")), "left")
+    # One row per task, so it is small enough to broadcast however many documents there are.
+    placed = docs.withColumn("run", run).join(F.broadcast(firsts.withColumnRenamed("run", "__run")), (F.col("run") == F.col("__run")) & F.col("doc_id").eqNullSafe(F.col("first")), "left")
     places = F.filter(F.array(F.struct("run", F.lit(False).alias("after")), F.struct(F.col("to").alias("run"), F.lit(True).alias("after"))), lambda p: p["run"].isNotNull())
     return placed.select("doc_id", "text", F.explode(places).alias("place")).select("doc_id", "text", "place.*").repartition(tasks, "run").sortWithinPartitions("run", "after", "doc_id", "text")
 
