@@ -84,7 +84,7 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - quarter] + following[:quarter]
 
 
-def next_to_each_other(docs: DataFrame, rows_per_range: int = 100_000) -> DataFrame:
+def next_to_each_other(docs: DataFrame, rows_per_range: int = 20_000) -> DataFrame:
     """Deal ``docs`` (doc_id, text) out so that each task sees a run of ascending ids, followed by
     the first document of the next run; the last run is followed by the very first document.
 
