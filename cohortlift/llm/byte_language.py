@@ -214,6 +214,12 @@ def with_language(docs: DataFrame, per_language: int = 300) -> DataFrame:
     return docs.withColumn("__found", predict("text")).select(*docs.columns, "__found.lang_pred", "__found.score")
 
 
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts whose language cannot be told; a null ``lang`` is filled in."""
+    found = with_language(docs).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every row of ``<sf_dir>/documents.parquet``: doc_id, held_out (not
     learned from), lang_pred and score (0 to 1)."""
