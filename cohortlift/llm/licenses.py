@@ -48,14 +48,11 @@ def license_spans(docs: DataFrame, gap: int = 3, min_cover: float = 0.8, whole_b
     windows = window_places(docs.select("doc_id", "text", F.xxhash64("text").alias("__text")), ["doc_id", "__text"], ["1" * GRAM])
     key = ["doc_id", "__text", "template", "label", "is_phrase", "windows"]
     hits = windows.join(small_side(votes, templates), ["hash", "mask"]).select(*key, (F.col("place") - F.col("at")).alias("diagonal"), "at").distinct()
-    diagonals = hits.groupBy(*key, "diagonal").agg(F.count("*").alias("votes"), F.sort_array(F.collect_list("at")).alias("at"))
-    phrases = diagonals.where("is_phrase and votes = windows").select(
-        "doc_id", "__text", F.col("template").alias("phrase"), "label", F.col("diagonal").alias("first_word"), (F.col("diagonal") + F.col("windows") + GRAM - 2).alias("last_word"), F.lit(1.0).alias("cover")
-    )
+    diagonals = hits.groupBy(*key, "diagonal").agg(F.sort_array(F.collect_list("at")).alias("at"))
     along = Window.partitionBy(*key).orderBy("diagonal")
-    apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > gap).cast("int"), F.lit(0))
-    merged = (
-        diagonals.where("not is_phrase").withColumn("__apart", apart)
+    apart = F.col("is_phrase") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > gap, F.lit(False))
+    spans = (
+        diagonals.withColumn("__apart", apart.cast("int"))
         .withColumn("span", F.sum("__apart").over(along))
         .groupBy(*key, "span")
         .agg(
@@ -64,11 +61,10 @@ def license_spans(docs: DataFrame, gap: int = 3, min_cover: float = 0.8, whole_b
             (F.max(F.col("diagonal") + F.element_at("at", -1)) + GRAM - 1).alias("last_word"),
         )
     )
-    enough = F.when(F.col("windows") < whole_below, F.col("windows")).otherwise(min_cover * F.col("windows"))
-    notices = merged.where((F.col("votes") >= enough) & (F.col("last_word") - F.col("first_word") <= 1.5 * (F.col("windows") + GRAM))).select(
-        "doc_id", "__text", F.lit(None).cast("string").alias("phrase"), "label", "first_word", "last_word", (F.col("votes") / F.col("windows")).alias("cover")
+    enough = F.when(F.col("is_phrase") | (F.col("windows") < whole_below), F.col("windows")).otherwise(min_cover * F.col("windows"))
+    return spans.where((F.col("votes") >= enough) & (F.col("last_word") - F.col("first_word") <= 1.5 * (F.col("windows") + GRAM))).select(
+        "doc_id", "__text", F.when(F.col("is_phrase"), F.col("template")).alias("phrase"), "label", "first_word", "last_word", (F.col("votes") / F.col("windows")).alias("cover")
     )
-    return phrases.unionByName(notices)
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
