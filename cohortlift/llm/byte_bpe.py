@@ -22,9 +22,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 # The pattern by which byte-level BPE vocabularies of this family cut text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -33,7 +35,10 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # text into white space, so these stretches are encoded apart and the common ones remembered.
 STRETCHES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PIECE_CHARS = 1 << 18
-REMEMBERED = 300_000
+# Stretches, words and pairs of tokens of which a process remembers the result.
+REMEMBERED = 200_000
+# Documents encoded before their tokens are handed on.
+OUTPUT_ROWS = 256
 
 
 def _byte_letters() -> dict[str, int]:
@@ -79,7 +84,7 @@ class ByteBpe:
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether merging the two tokens' bytes gives these two tokens again; a left one of -1 is none."""
-        if len(self.apart) >= 4 * REMEMBERED:
+        if len(self.apart) >= 2 * REMEMBERED:
             self.apart.clear()
         left, right = pair
         whole = self.bytes[right] if left < 0 else self.bytes[left] + self.bytes[right]
@@ -196,13 +201,19 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     The file is read where this is called and its content goes along with the tasks.
     """
     spec = Path(tokenizer_file or default_tokenizer_file()).read_text()
+    docs = docs.drop("token_ids")
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(spec)
-        return pd.Series([np.frombuffer(b"".join(bpe.encode(t or "")), "<i4") for t in texts], dtype=object)
-
-    return docs.withColumn("token_ids", encode("text"))
+        for batch in batches:
+            for start in range(0, batch.num_rows, OUTPUT_ROWS):
+                part = batch.slice(start, OUTPUT_ROWS)
+                packed = [b"".join(bpe.encode(text or "")) for text in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, packed)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "token_ids"])
+
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
