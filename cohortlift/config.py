@@ -33,8 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, so that outputs derived from
-    different inputs never share a folder."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    different inputs never share a folder.  URIs such as ``s3a://`` or ``hdfs://``
+    are taken as they are; only plain paths depend on the current folder."""
+    location = path if ":/" in path else os.path.abspath(path)
+    return hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
 
 
 # Layout version of persisted job outputs and streaming state; a change of

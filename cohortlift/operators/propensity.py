@@ -21,28 +21,20 @@ from pyspark.sql import functions as F
 from cohortlift.functions.stats import sigmoid
 from cohortlift.operators.cleaning import indicator
 
-MAX_LEVELS = 10_000
-
 
 class ModelError(RuntimeError):
     """The requested model cannot be fitted as specified (collinear terms,
     separation, or no convergence)."""
 
 
-def category_levels(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct non-NULL values per column in ascending binary order.  A
-    column with more than ``max_levels`` values is refused: it would not be a
-    usable covariate, and its level list must stay small on the driver."""
-    if not columns:
-        return {}
-    long = df.select(*columns).unpivot([], columns, "column", "value").where(F.col("value").isNotNull())
-    per = long.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n"))
-    too_many = [r["column"] for r in per.where(F.col("n") > max_levels).collect()]
-    if too_many:
-        raise ModelError(f"too many levels for a covariate: {too_many}")
+def category_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Distinct non-NULL values per column in ascending binary order.  Each
+    becomes a column of the design, so the list is as long as the model is wide."""
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in long.distinct().collect():
-        levels[r["column"]].append(r["value"])
+    if columns:
+        long = df.select(*columns).unpivot([], columns, "column", "value").where(F.col("value").isNotNull())
+        for r in long.distinct().collect():
+            levels[r["column"]].append(r["value"])
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in levels.items()}
 
 

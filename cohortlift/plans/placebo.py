@@ -1,10 +1,10 @@
-"""Placebo jobs over the study population: seeded covariates, a planted
+"""Placebo jobs over the study population: random twins of covariates, a planted
 confounded treatment, planted outcomes with a known effect, and a check
 that the matched study recovers that effect."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.config import cut_lineage
@@ -24,48 +24,25 @@ from cohortlift.plans.study_tables import (
 
 SEED = 1234
 
-# Covariate distributions of the simulated funnel population.
-SIMULATED_COVARIATES = {
-    "device_type_sim": G.Choice(["Mobile", "Desktop"], [0.68, 0.32]),
-    "user_visit_type_sim": G.Choice(["New", "Returning"], [0.55, 0.45]),
-    "home_purchase_status_sim": G.Choice(["Own", "Rent", "Other"], [0.58, 0.37, 0.05]),
-    "residence_type_sim": G.Choice(["Single Family", "Townhome", "Condo", "Apartment"], [0.42, 0.18, 0.17, 0.23]),
-    "construction_type_sim": G.Choice(["Frame", "Brick", "Masonry", "Mixed"], [0.46, 0.24, 0.17, 0.13]),
-    "year_built_sim": G.RandInt(1945, 2023),
-    "square_footage_sim": G.Normal(2100.0, 650.0, 500.0, 6000.0),
-    "q2b_density_sim": G.Normal(0.52, 0.18, 0.01, 1.5),
-}
+# Noise on the exposure score, and on the value score that drives the outcomes: half of what one
+# standard deviation of a covariate with weight 1 adds.
+NOISE_SD = 0.5
 
-# Noise added to the exposure score, and the value score that drives the
-# outcomes: weight of each indicator (column, level), of each z-scored
-# covariate, and the noise.
-EXPOSURE_NOISE_SD = 0.55
-VALUE_INDICATORS = [
-    ("home_purchase_status", "Own", 0.75),
-    ("device_type", "Desktop", 0.35),
-    ("user_visit_type", "Returning", 0.60),
-    ("residence_type", "Single Family", 0.15),
-    ("construction_type", "Brick", 0.08),
-]
-VALUE_ZTERMS = [("replacement_amount_number", 0.70), ("square_footage", 0.45), ("q2b_density", -0.12)]
-VALUE_NOISE_SD = 0.55
-
-# Outcome models on the link scale: intercept and value-score weight, with
-# log-normal noise, Poisson rate bounds, or logistic noise.
+# Outcomes on the link scale: a baseline of 0, a weight of 1 for the value score, and unit noise for
+# revenue.  Rates stay between one click in a hundred units and a hundred clicks.
 OUTCOMES = {
-    "total_rpa_sim": G.LogNormal(4.35, 0.34, 0.85),
-    "total_rpu_sim": G.LogNormal(4.55, 0.30, 0.82),
-    "total_revenue_sim": G.LogNormal(4.95, 0.31, 0.88),
-    "unique_purchase_clicks_sim": G.Poisson(-0.15, 0.32, 0.05, 12.0),
-    "unique_bridge_clicks_sim": G.Poisson(0.65, 0.28, 0.10, 20.0),
-    "is_site_applicant_sim": G.Binary(-0.55, 0.85, 0.25),
-    "is_site_customer_sim": G.Binary(-1.05, 0.72, 0.25),
+    "revenue_placebo": G.LogNormal(0.0, 1.0, 1.0),
+    "clicks_placebo": G.Poisson(0.0, 1.0, 0.01, 100.0),
+    "applied_placebo": G.Binary(0.0, 1.0, 0.0),
 }
 
 # Planted effects checked by the recovery job (log scale of total revenue).
 PLANTED_EFFECTS = [0.0, 0.3]
 
 
+_SPREAD = {"mean": F.avg, "sd": F.stddev_samp, "low": F.min, "high": F.max}
+
+
 def _filled_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.fill_missing_by_type(units(spark, data_dir, NUMERIC_COVARIATES + CATEGORICAL_COVARIATES))
 
@@ -78,14 +55,31 @@ def _scores(df: DataFrame, indicators, zterms, intercept: float) -> DataFrame:
 
 
 def add_random_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded simulated covariates for every study unit."""
-    u = units(spark, data_dir, [])
-    return G.add_random_columns(u, "unit_id", SEED, SIMULATED_COVARIATES)
+    """Study units with a seeded random twin of each covariate, named ``<covariate>_placebo``.
+
+    A twin has the levels and shares, the range of years, or the mean, spread and range that the
+    covariate has among the units, but is unrelated to everything else about a unit."""
+    u = units(spark, data_dir, NUMERIC_COVARIATES + CATEGORICAL_COVARIATES)
+    shares: dict[str, dict[str, int]] = {c: {} for c in CATEGORICAL_COVARIATES}
+    long = u.unpivot([], CATEGORICAL_COVARIATES, "column", "level").where("level is not null")
+    for r in long.groupBy("column", "level").count().orderBy("column", "level").collect():
+        shares[r["column"]][r["level"]] = r["count"]
+    specs: dict[str, object] = {
+        f"{c}_placebo": G.Choice(list(n), [x / sum(n.values()) for x in n.values()]) for c, n in shares.items() if n
+    }
+    value = {c: F.when(~F.isnan(c), F.col(c)) for c in NUMERIC_COVARIATES}
+    found = u.agg(*(f(v).alias(f"{name}_{c}") for c, v in value.items() for name, f in _SPREAD.items())).first()
+    for c in NUMERIC_COVARIATES:
+        mean, sd, low, high = (found[f"{name}_{c}"] for name in _SPREAD)
+        if mean is not None:
+            whole = dict(u.dtypes)[c] in ("int", "bigint")
+            specs[f"{c}_placebo"] = G.RandInt(low, high + 1) if whole else G.Normal(mean, sd or 0.0, low, high)
+    return G.add_random_columns(u, "unit_id", SEED, specs)
 
 
 def _with_placebo_treatment(df: DataFrame) -> DataFrame:
     score = _scores(df, EXPOSURE_INDICATORS, EXPOSURE_ZTERMS, EXPOSURE_INTERCEPT)
-    return G.assign_treatment(df.withColumn("exposure_score", score), "unit_id", SEED, F.col("exposure_score"), EXPOSURE_NOISE_SD, "placebo_treated")
+    return G.assign_treatment(df.withColumn("exposure_score", score), "unit_id", SEED, F.col("exposure_score"), NOISE_SD, "placebo_treated")
 
 
 def assign_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,16 +89,19 @@ def assign_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("unit_id", "exposure_score", "placebo_treated_probability", "placebo_treated")
 
 
+def _value() -> Column:
+    """What a unit is worth: the score that also drives its exposure, so that a raw comparison of
+    the arms is confounded, and noise."""
+    return F.col("exposure_score") + G.normal(SEED, "value:noise", F.col("unit_id"), 0.0, NOISE_SD)
+
+
 def _with_outcomes(df: DataFrame, effect: float) -> DataFrame:
-    value = _scores(df, VALUE_INDICATORS, VALUE_ZTERMS, 0.0) + G.normal(SEED, "value:noise", F.col("unit_id"), 0.0, VALUE_NOISE_SD)
-    with_value = df.withColumn("value_score", value)
-    return G.inject_outcomes(with_value, "unit_id", SEED, F.col("value_score"), F.col("placebo_treated"), effect, OUTCOMES)
+    return G.inject_outcomes(df.withColumn("value_score", _value()), "unit_id", SEED, F.col("value_score"), F.col("placebo_treated"), effect, OUTCOMES)
 
 
-def inject_outcomes(spark: SparkSession, data_dir: str, effect: float = 0.0) -> DataFrame:
-    """Seeded log-normal, Poisson and Yes/No outcomes driven by a value score
-    that shares covariates with the placebo treatment (so raw comparisons
-    are confounded), with a chosen treatment effect on the link scale."""
+def inject_outcomes(spark: SparkSession, data_dir: str, effect: float = 0.3) -> DataFrame:
+    """Seeded log-normal, Poisson and Yes/No outcomes that the placebo treatment raises by
+    ``effect`` on the link scale, on top of the confounding it shares with them."""
     t = _with_placebo_treatment(_filled_units(spark, data_dir))
     out = _with_outcomes(t, effect)
     return out.select("unit_id", "placebo_treated", "value_score", *OUTCOMES.keys())
@@ -117,11 +114,10 @@ def placebo_effect_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     ``recovered``: the matched gap lies within three standard errors of the
     planted effect."""
     base = _with_placebo_treatment(_filled_units(spark, data_dir))
-    value = _scores(base, VALUE_INDICATORS, VALUE_ZTERMS, 0.0) + G.normal(SEED, "value:noise", F.col("unit_id"), 0.0, VALUE_NOISE_SD)
-    spec = OUTCOMES["total_revenue_sim"]
-    noise = G.normal(SEED, "total_revenue_sim", F.col("unit_id"), 0.0, spec.sd)
+    spec = OUTCOMES["revenue_placebo"]
+    noise = G.normal(SEED, "revenue_placebo", F.col("unit_id"), 0.0, spec.sd)
     t = F.col("placebo_treated").cast("double")
-    planted = base.withColumn("value_score", value).select(
+    planted = base.withColumn("value_score", _value()).select(
         "*",
         *[
             (F.lit(spec.intercept) + F.lit(spec.weight) * F.col("value_score") + F.lit(e) * t + noise).alias(f"log_y{i}")

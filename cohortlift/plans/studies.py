@@ -263,6 +263,6 @@ def study_without_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     result = stage(scored, "raw").unionByName(stage(matched, "matched"))
     save_table(S.skewness(matched, ["applicant"], adjusted=False), f"{out}/applicant_skewness")
-    save_table(S.box_stats(matched, "cohort_type", "total_rpa"), f"{out}/box_total_rpa")
-    save_table(S.histogram(matched, "cohort_type", "unique_bridge_clicks", 30, shared=True), f"{out}/bridge_histogram")
+    save_table(S.box_stats(matched, "treated", "total_rpa"), f"{out}/box_total_rpa")
+    save_table(S.histogram(matched, "treated", "unique_bridge_clicks", 30, shared=True), f"{out}/bridge_histogram")
     return save_table(result, f"{out}/tests")

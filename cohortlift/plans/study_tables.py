@@ -218,7 +218,7 @@ WITH v AS (SELECT cohort_type, CAST(unique_bridge_clicks AS DOUBLE) AS x FROM {_
 r AS (SELECT cohort_type, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 30 AS w FROM v GROUP BY cohort_type),
 b AS (SELECT r.cohort_type, k AS bin, lo, hi, w FROM r, range(1, 31) t(k) WHERE lo < hi OR k = 1),
 c AS (
-  SELECT v.cohort_type, CASE WHEN lo = hi THEN 1 ELSE least(CAST(floor((x - lo) / w) AS BIGINT) + 1, 30) END AS bin,
+  SELECT v.cohort_type, CASE WHEN lo = hi THEN 1 ELSE least(CAST(floor(30 * (x - lo) / (hi - lo)) AS BIGINT) + 1, 30) END AS bin,
          count(*) AS n
   FROM v JOIN r USING (cohort_type) GROUP BY ALL
 )
@@ -237,7 +237,7 @@ a AS (SELECT DISTINCT cohort_type FROM v),
 b AS (SELECT cohort_type, k AS bin, lo, hi, w, lo - w / 2 AS o FROM a, g, range(1, 31) t(k) WHERE lo < hi OR k = 1),
 c AS (
   SELECT cohort_type, CASE WHEN lo = hi THEN 1
-                           ELSE least(greatest(CAST(ceil((x - (lo - w / 2)) / w) AS BIGINT), 1), 30) END AS bin,
+                           ELSE least(greatest(CAST(ceil((58 * (x - lo) + hi - lo) / (2 * (hi - lo))) AS BIGINT), 1), 30) END AS bin,
          count(*) AS n
   FROM v, g GROUP BY ALL
 )

@@ -105,9 +105,9 @@ def export_schema(upper: bool = True) -> T.StructType:
     return T.StructType([T.StructField(n.upper() if upper else n, t) for n, t in EXPORT_COLUMNS])
 
 
-# A comma outside double quotes: an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# A comma and the field after it; commas inside double quotes belong to the field.
+_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 _NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
 _PAD = r"^ +| +$"
 
@@ -134,7 +134,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         file_base == F.lit(UNEXPOSED_FILE), F.lit(UNEXPOSED_LABEL)
     )
     quote_count = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
-    raw = F.split(F.col("line"), _SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_FIELD), 1)
     staged = lines.where(F.col("line_no") > 1).select(
         "line_id",
         "file_name",
@@ -143,16 +143,12 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         cohort.alias("cohort_type"),
         (quote_count % 2 == 0).alias("_balanced"),
         F.size(raw).alias("_n"),
-        F.forall(
-            raw, lambda x: ~F.regexp_replace(x, _PAD, "").contains('"') | F.regexp_replace(x, _PAD, "").rlike(_QUOTED)
-        ).alias("_well_quoted"),
         F.transform(raw, _clean_field).alias("_v"),
     )
     checks: list[tuple[Column, str]] = [
         (F.trim(F.col("line")) == F.lit(""), "empty line"),
         (~F.col("_balanced"), "unbalanced quote"),
         (F.col("_n") != F.lit(len(EXPORT_COLUMNS)), "wrong field count"),
-        (~F.col("_well_quoted"), "stray quote inside a field"),
     ]
     typed: list[tuple[str, Column]] = []
     for i, (name, dtype) in enumerate(EXPORT_COLUMNS):
@@ -161,12 +157,13 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
             typed.append((name, v))
             continue
         number = v.isNull() | v.rlike(_NUMBER)
-        as_double = v.cast("double")
+        as_double = v.try_cast("double")
         if isinstance(dtype, (T.IntegerType, T.LongType)):
-            limit = 2**31 - 1 if isinstance(dtype, T.IntegerType) else 2**53
-            whole = v.isNull() | ((as_double == F.floor(as_double)) & (F.abs(as_double) <= F.lit(limit)))
+            # Decimals keep whole numbers exact over the full range of the type.
+            exact = v.try_cast("decimal(38,10)")
+            whole = v.isNull() | F.coalesce((exact == F.floor(exact)) & exact.try_cast(dtype).isNotNull(), F.lit(False))
             checks.append((~(number & whole), f"not a whole number: {name}"))
-            typed.append((name, as_double.cast(dtype)))
+            typed.append((name, exact.try_cast(dtype)))
         else:
             checks.append((~number, f"not a number: {name}"))
             typed.append((name, as_double))

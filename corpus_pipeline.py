@@ -1,8 +1,7 @@
 """From raw documents to training tokens, in stages.
 
 Each stage takes all that the one before kept, and its result is written as Parquet before the
-next reads it, so a failed run repeats no finished stage's work within a job and a lost executor
-costs at most the tasks it ran.
+next reads it, so that no stage is computed again for a later one or after an executor is lost.
 """
 
 from __future__ import annotations

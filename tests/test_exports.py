@@ -39,8 +39,6 @@ def reference_parse(line):
     out = []
     for (name, _), f in zip(X.EXPORT_COLUMNS, raw):
         t = f.strip(" ")
-        if '"' in t and not re.fullmatch(r'"(?:[^"]|"")*"', t):
-            return None
         if re.fullmatch(r'"(?:[^"]|"")*"', t):
             t = t[1:-1].replace('""', '"')
         t = t.strip(" ")
@@ -123,3 +121,23 @@ def test_export_cohort_csv_round_trip(spark, odd):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g == pytest.approx(w, nan_ok=True)
+
+
+def test_long_and_inner_quotes_and_large_whole_numbers(spark):
+    # Made-up lines: a very long quoted field, quotes inside a field, a count above 2**53.
+    names = [n for n, _ in X.EXPORT_COLUMNS]
+    clicks = names.index("unique_purchase_clicks")
+
+    def line(first, count="1"):
+        fields = [""] * len(names)
+        fields[0], fields[clicks] = first, count
+        return ",".join(fields)
+
+    texts = ['"' + "x," * 50_000 + '"', 'ab"c,d"e', "plain"]
+    counts = ["1", "2", "9007199254740993"]
+    rows = [(i, "a/clicked_link.csv", i + 2, line(t, c)) for i, (t, c) in enumerate(zip(texts, counts))]
+    parsed = X.parse_export_lines(spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string"))
+    got = {r["line_id"]: r for r in parsed.collect()}
+    assert [got[i]["reason"] for i in range(3)] == [None] * 3
+    assert [got[i][names[0]] for i in range(3)] == ["x," * 50_000, 'ab"c,d"e', "plain"]
+    assert [got[i]["unique_purchase_clicks"] for i in range(3)] == [1, 2, 9007199254740993]

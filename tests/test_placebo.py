@@ -52,3 +52,21 @@ def test_effect_recovery(spark, sf001):
         # Matching must remove most of the selection bias of the raw gap.
         assert abs(r["matched_gap"] - effect) < abs(r["raw_gap"] - effect)
         assert abs(r["matched_gap"] - effect) < 4 * r["matched_se"]
+
+
+def test_random_twins_follow_the_covariates_but_not_the_units(spark, sf001):
+    rows = PL.add_random_columns(spark, sf001).collect()
+    share = lambda column, level: sum(r[column] == level for r in rows) / sum(r[column] is not None for r in rows)
+    assert share("device_type_placebo", "Mobile") == pytest.approx(share("device_type", "Mobile"), abs=0.03)
+    years = [r["year_built"] for r in rows if r["year_built"] is not None]
+    assert min(years) <= min(r["year_built_placebo"] for r in rows) <= max(r["year_built_placebo"] for r in rows) <= max(years)
+    same = sum(r["device_type_placebo"] == r["device_type"] for r in rows) / len(rows)
+    assert same < 0.95 * max(share("device_type", x) for x in {r["device_type"] for r in rows} - {None}) + 0.05
+
+
+def test_treatment_follows_its_score_and_outcomes_its_effect(spark, sf001):
+    treated = PL.assign_treatment(spark, sf001)
+    high, low = (treated.where(f"exposure_score {x} 0").agg(F.avg(F.col("placebo_treated").cast("int"))).first()[0] for x in "><")
+    assert high > 0.5 > low
+    mean = lambda effect: PL.inject_outcomes(spark, sf001, effect).where("placebo_treated").agg(F.avg(F.log("revenue_placebo"))).first()[0]
+    assert mean(0.5) - mean(0.0) == pytest.approx(0.5)
