@@ -35,6 +35,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # text into white space, so these stretches are encoded apart and the common ones remembered.
 STRETCHES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PIECE_CHARS = 1 << 18
+NO_MERGE = (1 << 60, 0)
 # Stretches, words and pairs of tokens of which a process remembers the result.
 REMEMBERED = 200_000
 # Documents encoded before their tokens are handed on.
@@ -76,10 +77,11 @@ class ByteBpe:
         """Merge ``data`` pair by pair: lowest rank first, leftmost of equals."""
         tokens = [self.ids[data[i : i + 1]] for i in range(len(data))]
         while len(tokens) > 1:
-            best = min((self.ranks.get(pair, (1 << 60, 0)) + (i,) for i, pair in enumerate(zip(tokens, tokens[1:]))))
-            if best[0] == 1 << 60:
+            merges = [self.ranks.get(pair, NO_MERGE) for pair in zip(tokens, tokens[1:])]
+            if (best := min(merges)) == NO_MERGE:
                 break
-            tokens[best[2] : best[2] + 2] = [best[1]]
+            at = merges.index(best)
+            tokens[at : at + 2] = [best[1]]
         return tokens
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
@@ -91,16 +93,14 @@ class ByteBpe:
         found = self.apart[pair] = self._merged(whole) == [x for x in pair if x >= 0]
         return found
 
-    def transduce(self, data: Iterator[int]) -> Iterator[int]:
+    def transduce(self, data: bytes) -> Iterator[int]:
         """Token ids of one word's bytes, each given out once no later byte can change it."""
-        start, window = 0, bytearray()  # what is not given out yet begins at ``start``
-        last, back = [-1], [0]  # for each prefix of the window: its last token, and that token's bytes
+        # For each prefix of what is not given out yet: its last token, and that token's bytes.
+        last, back = [-1], [0]
         find, longest, apart = self.ids.get, self.lookahead, self.apart
-        for byte in data:
-            window.append(byte)
-            end, ending = len(window), bytes(window[-longest:])
-            for size in range(1, len(ending) + 1):
-                if (token := find(ending[-size:])) is None or (before := last[end - size]) is None:
+        for end in range(1, len(data) + 1):
+            for size in range(1, min(longest, len(last)) + 1):
+                if (token := find(data[end - size : end])) is None or (before := last[-size]) is None:
                     continue
                 pair = before, token
                 if apart[pair] if pair in apart else self._stay_apart(pair):
@@ -110,12 +110,10 @@ class ByteBpe:
             else:
                 last.append(None)
                 back.append(0)
-            if end >= 4 * longest:
-                stable = self._shared(last, back)
-                if stable:
-                    yield from self._path(last, back, stable)
-                    del window[:stable], last[:stable], back[:stable]
-        yield from self._path(last, back, len(window))
+            if len(last) > 4 * longest and (stable := self._shared(last, back)):
+                yield from self._path(last, back, stable)
+                del last[:stable], back[:stable]
+        yield from self._path(last, back, len(last) - 1)
 
     def _shared(self, last: list, back: list[int]) -> int:
         """The last boundary that the encodings of all recent prefixes have in common."""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 WINDOW = 64
 HIDDEN = 8
 BATCH_WINDOWS = 1024
+PORTION_CHARS = 1 << 19
 UNDETERMINED = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -183,6 +184,16 @@ def identify(net: Network, texts: list[str | None]) -> tuple[list[str], np.ndarr
     return languages, scores
 
 
+def _portions(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """``texts`` in lists of about PORTION_CHARS characters, so that few windows are held at once."""
+    start = held = 0
+    for end, text in enumerate(texts, 1):
+        held += len(text or "")
+        if held >= PORTION_CHARS or end == len(texts):
+            yield texts[start:end]
+            start, held = end, 0
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, by the checksum of their id; never for null ids."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
@@ -208,7 +219,11 @@ def with_language(docs: DataFrame, per_language: int = 300) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
-            languages, scores = identify(net, texts.tolist())
+            languages, scores = [], []
+            for portion in _portions(texts.tolist()):
+                found = identify(net, portion)
+                languages += found[0]
+                scores += found[1].tolist()
             yield pd.DataFrame({"lang_pred": languages, "score": scores})
 
     return docs.withColumn("__found", predict("text")).select(*docs.columns, "__found.lang_pred", "__found.score")
