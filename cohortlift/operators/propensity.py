@@ -9,6 +9,7 @@ code generation without assembling vectors.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -187,6 +188,8 @@ def fit_logistic_mle(
         raise ModelError("the fit diverged")
     fitted = FittedModel(design, float(m.intercept), coefs)
     if allow_separation:
+        if m.summary.numIterations >= max_iter:
+            warnings.warn("the data are separated: scores are the limits that the fit tends to", stacklevel=2)
         return fitted
     if m.summary.numIterations >= max_iter:
         raise ModelError("the maximum-likelihood fit did not converge: the data are separated")

@@ -122,6 +122,28 @@ def propensity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(pairs, f"{out}/pairs")
 
 
+def caliper_matching(spark: SparkSession, data_dir: str, width: float = 0.2) -> DataFrame:
+    """Nearest control by penalised-model score for each treated unit, or none if
+    it is farther than ``width`` standard deviations of all scores.  The caliper and
+    the numbers of matched and dropped units are saved as the table ``report``."""
+    filled = _prepared(spark, data_dir)
+    scored = cut_lineage(filled.select("unit_id", "treated", _l2(filled).score().alias("score")))
+    caliper = width * (scored.agg(F.stddev_samp("score")).first()[0] or 0.0)
+    pairs = M.match_nearest(scored, "unit_id", "score", "treated")
+    near = pairs.select("treated_id", F.when(F.col("distance") <= caliper, F.col("control_id")).alias("control_id"))
+    side = lambda name: scored.select(F.col("unit_id").alias(f"{name}_id"), F.col("score").alias(f"{name}_score"))
+    out = job_dir(spark, "caliper_matching", data_dir)
+    result = save_table(
+        near.join(side("treated"), "treated_id").join(side("control"), "control_id", "left").select("treated_id", "control_id", "treated_score", "control_score"),
+        f"{out}/pairs",
+    )
+    save_table(
+        result.agg(F.lit(caliper).alias("caliper"), F.count("control_id").alias("matched"), F.count_if(F.col("control_id").isNull()).alias("dropped")),
+        f"{out}/report",
+    )
+    return result
+
+
 def _density_arms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _arms(spark, data_dir, ["q2b_density", "total_revenue"])
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlift.config import cut_lineage
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -30,11 +32,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def merge_by_key(updates: DataFrame, table_path: str, key: str, partition_col: str) -> None:
     """Insert the rows of ``updates`` whose key is not yet in the table."""
     spark = updates.sparkSession
-    updates = updates.dropDuplicates([key])
+    # Read twice below, so computed once.
+    updates = cut_lineage(updates.dropDuplicates([key]))
     if path_exists(spark, table_path):
         # The set of partition values in one update is small (days), so it
         # is collected and used as a literal partition filter.
         parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        existing = spark.read.parquet(table_path).where(F.col(partition_col).isin(parts)).select(key)
+        # A first write that was stopped leaves a folder without a file to take the schema from.
+        existing = spark.read.schema(updates.schema).parquet(table_path).where(F.col(partition_col).isin(parts)).select(key)
         updates = updates.join(existing, key, "left_anti")
     updates.write.mode("append").partitionBy(partition_col).parquet(table_path)

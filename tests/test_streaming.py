@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortlift.plans import ingest
+from cohortlift.sources.merge import merge_by_key
 from cohortlift.streaming import exposure, rollup
 from tests.compare import assert_same, duck
 
@@ -99,3 +100,11 @@ def test_ingest_site_sessions_is_idempotent(spark, odd):
     con = duckdb.connect()
     distinct = con.execute(f"SELECT count(DISTINCT session_id) FROM '{odd}/site_sessions.parquet'").fetchall()[0][0]
     assert rows == distinct
+
+
+def test_merge_goes_on_after_a_first_write_that_was_stopped(spark, tmp_path):
+    (tmp_path / "table" / "_temporary" / "0").mkdir(parents=True)
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id long, day string")
+    for _ in range(2):
+        merge_by_key(rows, str(tmp_path / "table"), "id", "day")
+        assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "table")).collect()) == [1, 2]
