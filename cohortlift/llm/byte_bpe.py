@@ -5,8 +5,9 @@ transducer.  For every prefix it keeps the last token of that prefix's encoding:
 vocabulary entry that ends there and that merging leaves apart from the token before it.
 No token is longer than ``lookahead`` bytes, so the encoding of whatever follows has a
 token boundary among the last ``lookahead`` positions; tokens that the encodings up to all
-of those positions share can never change and are given out.  Memory does not grow with
-the length of a word or text.
+of those positions share can never change and are given out.  A word that ends within
+``lookahead`` bytes has no stable token before its end, where what is held is merged at once.
+Memory does not grow with the length of a word or text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ import hashlib
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -35,9 +38,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # text into white space, so these stretches are encoded apart and the common ones remembered.
 STRETCHES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PIECE_CHARS = 1 << 18
-NO_MERGE = (1 << 60, 0)
-# Stretches, words and pairs of tokens of which a process remembers the result.
-REMEMBERED = 200_000
+NO_MERGE = 1 << 60
+# Stretches and words, and pairs of tokens, of which a process remembers the result.
+REMEMBERED = 400_000
 # Documents encoded before their tokens are handed on.
 OUTPUT_ROWS = 256
 
@@ -61,7 +64,10 @@ class ByteBpe:
         raw = lambda token: bytes(map(letters.__getitem__, token))
         self.ids = {raw(token): i for token, i in model["vocab"].items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.ranks = {(self.ids[raw(a)], self.ids[raw(b)]): (rank, self.ids[raw(a + b)]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [(raw(a), raw(b)) for a, b in pairs]
+        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.joined = [self.ids[a + b] for a, b in pairs]  # by rank
+        self.of_byte = [self.ids.get(bytes([b])) for b in range(256)]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.special.items())]:
@@ -71,22 +77,25 @@ class ByteBpe:
         self.words = regex.compile(WORDS)
         self.apart: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
 
     def _merged(self, data: bytes) -> list[int]:
         """Merge ``data`` pair by pair: lowest rank first, leftmost of equals."""
-        tokens = [self.ids[data[i : i + 1]] for i in range(len(data))]
-        while len(tokens) > 1:
-            merges = [self.ranks.get(pair, NO_MERGE) for pair in zip(tokens, tokens[1:])]
-            if (best := min(merges)) == NO_MERGE:
-                break
-            at = merges.index(best)
-            tokens[at : at + 2] = [best[1]]
+        tokens, rank = [self.of_byte[b] for b in data], self.ranks.get
+        ranks = list(map(rank, zip(tokens, tokens[1:]), repeat(NO_MERGE)))
+        while ranks and (best := min(ranks)) != NO_MERGE:
+            at = ranks.index(best)
+            new = self.joined[best]
+            tokens[at : at + 2] = [new]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((tokens[at - 1], new), NO_MERGE)
+            if at < len(ranks):
+                ranks[at] = rank((new, tokens[at + 1]), NO_MERGE)
         return tokens
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether merging the two tokens' bytes gives these two tokens again; a left one of -1 is none."""
-        if len(self.apart) >= 2 * REMEMBERED:
+        if len(self.apart) >= REMEMBERED:
             self.apart.clear()
         left, right = pair
         whole = self.bytes[right] if left < 0 else self.bytes[left] + self.bytes[right]
@@ -95,6 +104,9 @@ class ByteBpe:
 
     def transduce(self, data: bytes) -> Iterator[int]:
         """Token ids of one word's bytes, each given out once no later byte can change it."""
+        if len(data) <= self.lookahead:
+            yield from self._merged(data)
+            return
         # For each prefix of what is not given out yet: its last token, and that token's bytes.
         last, back = [-1], [0]
         find, longest, apart = self.ids.get, self.lookahead, self.apart
@@ -132,22 +144,22 @@ class ByteBpe:
             end -= back[end]
         return tokens[::-1]
 
-    @staticmethod
-    def _remember(known: dict[str, bytes], text: str, packed: bytes) -> bytes:
+    def _remember(self, text: str, packed: bytes) -> bytes:
         if len(text) <= 32:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[text] = packed
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[text] = packed
         return packed
 
     def _word(self, word: str) -> bytes:
-        ids = self.transduce(word.encode())
-        return self._remember(self.known_words, word, b"".join(i.to_bytes(4, "little") for i in ids))
+        ids = list(self.transduce(word.encode()))
+        return self._remember(word, struct.pack(f"<{len(ids)}I", *ids))
 
     def _stretch(self, text: str) -> bytes:
-        known = self.known_words
-        packed = [known.get(word) or self._word(word) for word in self.words.findall(text)]
-        return self._remember(self.known, text, b"".join(packed))
+        words = self.words.findall(text)
+        if len(words) == 1:
+            return self._word(text)
+        return self._remember(text, b"".join([self.known.get(word) or self._word(word) for word in words]))
 
     def encode(self, text: str) -> Iterator[bytes]:
         """The text's token ids as little-endian unsigned 32-bit integers, piece by piece.
