@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,27 +120,17 @@ class FittedModel:
         return sigmoid(self.linear_predictor())
 
 
-def check_full_rank(df: DataFrame, design: Design) -> None:
-    """Refuse collinear terms: the Gram matrix of (1, terms) is built in one
-    aggregation pass (p x p numbers) and its rank checked on the driver."""
-    terms = [F.lit(1.0)] + design.terms()
-    names = ["intercept"] + design.names
-    p = len(terms)
-    # Terms are projected once, so the aggregation multiplies plain columns
-    # instead of repeating every indicator expression in p products.
-    x = df.select(*[t.alias(f"_x{i}") for i, t in enumerate(terms)])
-    aggs = [F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = x.agg(*aggs).collect()[0]
-    g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
-    scale = np.sqrt(np.clip(np.diag(g), 1e-300, None))
-    corr = g / np.outer(scale, scale)
-    eig = np.linalg.eigvalsh(corr)
-    if np.diag(g).min() == 0 or eig.min() < 1e-10 * eig.max():
-        zero = [names[i] for i in range(p) if g[i, i] == 0]
-        raise ModelError(f"collinear or constant terms in the design{': ' + ', '.join(zero) if zero else ''}")
+def check_full_rank(frame: DataFrame, names: list[str]) -> None:
+    """Refuse constant and collinear terms of an assembled ``features`` column.  Centred terms
+    depend on each other exactly when their correlation matrix is singular."""
+    if frame.isEmpty():
+        raise ModelError("no rows to fit")
+    variance = frame.select(Summarizer.variance(F.col("features"))).first()[0].toArray()
+    if constant := [name for name, v in zip(names, variance) if v == 0]:
+        raise ModelError(f"constant terms in the design: {', '.join(constant)}")
+    eig = np.linalg.eigvalsh(Correlation.corr(frame, "features").first()[0].toArray())
+    if eig.min() < 1e-10 * eig.max():
+        raise ModelError("collinear terms in the design")
 
 
 def fit_logistic_l2(df: DataFrame, design: Design, label: str, c: float = 1.0, max_iter: int = 2000) -> FittedModel:
@@ -177,8 +168,8 @@ def fit_logistic_mle(
     ``allow_separation`` the last iterate is kept, which is the limit the
     scores tend to (separated units get scores near 0 or 1, the other
     coefficients settle at their maximum), as is usual for matching."""
-    check_full_rank(df, design)
     frame = design_frame(df, design, label)
+    check_full_rank(frame, design.names)
     glr = GeneralizedLinearRegression(
         featuresCol="features", labelCol="label", family="binomial", link="logit", maxIter=max_iter, tol=1e-10, regParam=0.0
     )
@@ -197,3 +188,15 @@ def fit_logistic_mle(
     if worst is not None and worst > 36:
         raise ModelError("fitted probabilities reach 0 or 1: the data are separated")
     return fitted
+
+
+def fit_ridge(df: DataFrame, design: Design, outcome: str) -> FittedModel:
+    """Linear model of ``outcome`` that minimises ``0.5 * |w|^2 + 0.5 * sum of squared errors``
+    over unscaled terms, intercept free."""
+    size = df.agg(F.count(outcome).alias("n"), F.stddev_pop(outcome).alias("spread")).first()
+    if not size.n:
+        raise ModelError("no rows to fit")
+    # The solver divides the penalty by the outcome's spread, so it is multiplied in here.
+    ridge = LinearRegression(solver="normal", regParam=(size.spread or 0.0) / size.n, elasticNetParam=0.0, standardization=False)
+    m = ridge.fit(design_frame(df, design, outcome))
+    return FittedModel(design, float(m.intercept), [float(x) for x in m.coefficients.toArray()])

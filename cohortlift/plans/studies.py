@@ -19,6 +19,7 @@ from cohortlift.operators import summaries as S
 from cohortlift.plans.study_tables import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES, _arms, units
 
 STUDY_OUTCOMES = ["total_rpa", "total_rpu", "unique_purchase_clicks", "total_revenue"]
+PAIR_OUTCOMES = [*STUDY_OUTCOMES, "site_applicant_num"]
 
 # Reference SQL (DuckDB): nearest control on q2b_density by brute force over
 # all (treated, control) pairs, ties to lower control score then lower id.
@@ -144,6 +145,48 @@ def caliper_matching(spark: SparkSession, data_dir: str, width: float = 0.2) ->
     return result
 
 
+def _scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled units with their penalised-model ``score`` and the outcomes of PAIR_OUTCOMES."""
+    filled = _prepared(spark, data_dir).withColumn("site_applicant_num", yes_no_flag(F.col("is_site_applicant")))
+    return cut_lineage(filled.withColumn("score", _l2(filled).score()))
+
+
+def matched_pair_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do treated units differ from their own nearest-scored control?  Signed-rank test of the
+    outcome differences within pairs, which tests of independent samples ignore."""
+    scored = _scored_outcomes(spark, data_dir)
+    pairs = M.match_nearest(scored, "unit_id", "score", "treated")
+    side = lambda name: scored.select(F.col("unit_id").alias(f"{name}_id"), *[F.col(o).cast("double").alias(f"{name}_{o}") for o in PAIR_OUTCOMES])
+    both = pairs.join(side("treated"), "treated_id").join(side("control"), "control_id")
+    return R.signed_rank_test(both.select(*[(F.col(f"treated_{o}") - F.col(f"control_{o}")).alias(o) for o in PAIR_OUTCOMES]), PAIR_OUTCOMES)
+
+
+def doubly_robust_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect on treated units that is right if either the propensity model or the model of the
+    outcome among controls is.  Outcomes are compared by what the outcome model leaves over, with
+    controls weighted by their odds of treatment.  No rows if an arm is empty."""
+    scored = _scored_outcomes(spark, data_dir)
+    t, odds = F.col("treated"), F.col("score") / (1 - F.col("score"))
+    arms = scored.agg(F.count_if(t).alias("n_treated"), F.count_if(~t).alias("n_control")).first()
+    if not (arms.n_treated and arms.n_control):
+        return spark.createDataFrame([], "outcome string, n_treated bigint, n_control bigint, mean_treated double, effect double, std_error double")
+    controls = scored.where(~t)
+    design = PS.build_design(scored, NUMERIC_COVARIATES, CATEGORICAL_COVARIATES, drop_first=False)
+    left_over = {o: F.col(o) - PS.fit_ridge(controls, design, o).linear_predictor() for o in PAIR_OUTCOMES}
+    # Each unit's share of the effect: what is left over, weighted and signed by its arm.
+    shares = scored.select("treated", *PAIR_OUTCOMES, *[(r * F.when(t, 1.0).otherwise(-odds)).alias(f"_{o}") for o, r in left_over.items()])
+    long = shares.select("treated", F.explode(F.array(*[
+        F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("value"), F.col(f"_{o}").alias("share")) for o in PAIR_OUTCOMES
+    ])).alias("x")).select("treated", "x.*")
+    effects = cut_lineage(long.groupBy("outcome").agg(
+        F.count_if(t).alias("n_treated"), F.count_if(~t).alias("n_control"), F.avg(F.when(t, F.col("value"))).alias("mean_treated"),
+        (F.sum("share") / F.count_if(t)).alias("effect"),
+    ))
+    off = F.col("share") - F.when(t, F.col("effect")).otherwise(0.0)
+    errors = long.join(F.broadcast(effects), "outcome").groupBy("outcome").agg((F.sqrt(F.sum(off * off)) / F.count_if(t)).alias("std_error"))
+    return effects.join(errors, "outcome")
+
+
 def _density_arms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _arms(spark, data_dir, ["q2b_density", "total_revenue"])
 
