@@ -28,6 +28,11 @@ def n_words(text: Column) -> Column:
     return F.size(F.array_remove(words(text), "")).cast("long")
 
 
+def word_hashes(text: Column) -> Column:
+    """One hash for each word of the text."""
+    return F.array_remove(F.transform(words(text), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+
+
 def window_places(texts: DataFrame, keys: list[str], masks: list[str]) -> DataFrame:
     """All word windows of ``text``: ``keys``, mask (its number), place (of the first word) and hash.
 
@@ -35,8 +40,7 @@ def window_places(texts: DataFrame, keys: list[str], masks: list[str]) -> DataFr
     and a text with fewer words than that has no window.
     """
     span = len(masks[0])
-    word = F.array_remove(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
-    hashed = texts.select(*keys, word.alias("__words"))
+    hashed = texts.select(*keys, word_hashes(F.col("text")).alias("__words"))
     word, size = F.col("__words"), F.size("__words")
 
     def window(first: Column) -> Column:

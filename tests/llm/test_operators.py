@@ -71,6 +71,23 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()) == [1, 3, 4]
 
 
+def test_passages_are_found_wherever_enough_words_are_equal(spark):
+    long = sentence(11, 59)
+    rewritten = [*long[:20], *sentence(12, 15), *long[35:]]
+    items, texts, places = [" ".join(long)], [" ".join(sentence(13, 9) + rewritten)], random.Random(14)
+    for n, replaced in [(8, 1), (10, 2), (12, 2), (14, 2), (15, 3), (20, 4), (59, 11)] * 12:
+        item = sentence(100 + len(items), n)
+        items.append(" ".join(item))
+        for at in places.sample(range(n), replaced):
+            item[at] = "new"
+        texts.append(" ".join(sentence(500 + len(items), 20) + item + sentence(900 + len(items), 20)))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.overlaps(documents(spark, texts), benchmark).collect()}
+    assert set(found) == {(i, i) for i in range(len(items))}
+    assert all(r.share >= 0.8 for r in found.values())
+    assert found[0, 0].first_word + found[0, 0].n_words == 68 and found[0, 0].n_words >= 24
+
+
 def test_archives_give_back_pages_from_any_range(spark, tmp_path):
     magic = "\x1f" + "é" * 70_000
     rows = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", magic)]
