@@ -35,6 +35,8 @@ APART_NAMES = re.compile(
     r"|masthead|newsletter|popup|modal|promo|related|recommended|share|sharing|social|sidebar|sponsor(?:ed)?|subscribe|toolbar|widget|complementary|contentinfo)(?:$|[-_\s])",
     re.I,
 )
+# Elements that hold the page or its article: their names tell of parts, as in "has-sidebar".
+HOLDERS = {"html", "body", "main", "article"}
 # A start tag of the first kind ends an open element of the second, if nothing from the third is in between.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "option": ({"option"}, {"select"})}
 PUNCTUATION = re.compile(r"[,.;:!?…。、，！？；]")
@@ -66,8 +68,9 @@ def text_blocks(page: str) -> Iterator[tuple[Path, str]]:
         if tag == "br":
             parts.append(" ")
             continue
-        apart = tag in APART or (not found[1] and bool(found[3]) and _stands_apart(found[3]))
-        if tag in EMPTY or (tag in INLINE and not apart):
+        apart = tag in APART or (not found[1] and bool(found[3]) and _stands_apart(tag, found[3]))
+        # Inline elements are on the stack only if they stand apart or lie in what does.
+        if tag in EMPTY or (tag in INLINE and not apart and not (stack and stack[-1][2])):
             continue
         if tag in RAW:
             if not found[1]:
@@ -89,8 +92,8 @@ def text_blocks(page: str) -> Iterator[tuple[Path, str]]:
     yield from block()
 
 
-def _stands_apart(attributes: str) -> bool:
-    return bool(_HIDDEN.search(attributes)) or any(APART_NAMES.search("".join(x)) for x in _NAMES.findall(attributes))
+def _stands_apart(tag: str, attributes: str) -> bool:
+    return bool(_HIDDEN.search(attributes)) or tag not in HOLDERS and any(APART_NAMES.search("".join(x)) for x in _NAMES.findall(attributes))
 
 
 def _class_of(attributes: str) -> str:
@@ -100,8 +103,9 @@ def _class_of(attributes: str) -> str:
 
 def _close_implied(stack: list[tuple[str, str, bool]], tag: str) -> None:
     """End the paragraph, list item or cell that a new element ends without saying so."""
-    if stack and stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-        stack.pop()
+    last = next((depth for depth in range(len(stack) - 1, -1, -1) if stack[depth][0] not in INLINE), None)
+    if last is not None and stack[last][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+        del stack[last:]
     ended, within = ENDS.get(tag, ((), ()))
     for depth in range(len(stack) - 1, -1, -1):
         if stack[depth][0] in within:

@@ -181,6 +181,16 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "plain  text")] == ["", "", "", "plain text"]
 
 
+@pytest.mark.parametrize("page", [
+    '<article><span class="share">Share <span>it</span> now</span><p>Body, text.</p></article>',
+    '<article><p><a class="comments-link" href="#c">3</a>Body, <i aria-hidden="true"></i>text.</p></article>',
+    '<article><p><span class="share">Share<p>Body, text.</article>',
+    '<body class="has-sidebar"><main id="menu"><article class="post comments-open"><p>Body, text.</p></article></main></body>',
+])
+def test_parts_that_stand_apart_take_no_article_with_them(page):
+    assert main_text.main_text(page) == "Body, text."
+
+
 def test_tokens_equal_the_tokenizers_library():
     theirs = Tokenizer.from_file(byte_bpe.default_tokenizer_file())
     ours = byte_bpe.tokenizer(open(byte_bpe.default_tokenizer_file()).read())
