@@ -44,27 +44,35 @@ PUNCTUATION = re.compile(r"[,.;:!?…。、，！？；]")
 Path = tuple[str, ...]
 
 
-def text_blocks(page: str) -> Iterator[tuple[Path, str]]:
+def text_blocks(page: str) -> Iterator[tuple[Path, str, bool]]:
     """Blocks of text with their paths, in page order, without what stands apart by its element
-    or name.  White space inside a block is one space; character references are decoded."""
+    or name, and whether links hold at least half of the block.  White space inside a block is one
+    space; character references are decoded."""
     stack: list[tuple[str, str, bool]] = []  # element, its name in the path, whether it stands apart
     parts: list[str] = []
+    linked, in_link = 0, False  # characters of the parts that are in links
     at = 0
 
-    def block() -> Iterator[tuple[Path, str]]:
+    def block() -> Iterator[tuple[Path, str, bool]]:
+        nonlocal linked
         if parts and not (stack and stack[-1][2]):
             if text := " ".join(html.unescape("".join(parts)).split()):
-                yield tuple(name for _, name, _ in stack), text
+                yield tuple(name for _, name, _ in stack), text, 2 * linked >= len(text)
         parts.clear()
+        linked = 0
 
     while at < len(page):
         found = _MARKUP.search(page, at)
         parts.append(page[at : found.start()] if found else page[at:])
+        if in_link:
+            linked += len(parts[-1].strip())
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
+        if tag == "a":
+            in_link = not found[1]
         if tag == "br":
             parts.append(" ")
             continue
@@ -119,16 +127,17 @@ def main_text(page: str | None, core: float = 0.6, threshold: float = 0.5) -> st
     """The page's main text; empty for a null or empty page and for one without text.
 
     A piece weighs its characters plus ten for each punctuation mark, smoothed with the pieces
-    beside it.  The innermost element path that holds ``core`` of all weight is the page's core,
-    and all text in it is main text.  Elsewhere a path is kept when its ratio, the mean weight of
-    its pieces, reaches ``threshold`` times that of the core.
+    beside it.  The innermost element path that holds ``core`` of all weight is the page's core.
+    All text of the article around it is main text, short headings and captions too.  Elsewhere a
+    path is kept when its ratio, the mean weight of its pieces, reaches ``threshold`` times that
+    of the core.
     """
     blocks = list(text_blocks(page or ""))
     if not blocks:
         return ""
-    weights = [len(text) + 10 * len(PUNCTUATION.findall(text)) for _, text in blocks]
+    weights = [len(text) + 10 * len(PUNCTUATION.findall(text)) for _, text, _ in blocks]
     paths: dict[Path, list[float]] = defaultdict(list)
-    for i, (path, _) in enumerate(blocks):
+    for i, (path, _, _) in enumerate(blocks):
         beside = [weights[j] for j in (i - 1, i + 1) if 0 <= j < len(blocks) and blocks[j][0][:-1] == path[:-1]]
         paths[path].append((2 * weights[i] + sum(beside)) / (2 + len(beside)))
     below: dict[Path, list[float]] = defaultdict(list)
@@ -138,8 +147,23 @@ def main_text(page: str | None, core: float = 0.6, threshold: float = 0.5) -> st
     ratio = lambda found: sum(found) / len(found)
     centre = max((p for p, found in below.items() if sum(found) >= core * sum(below[()])), key=len)
     least = threshold * ratio(below[centre])
-    kept = {path for path, found in paths.items() if path[: len(centre)] == centre or ratio(found) >= least}
-    return " ".join(text for path, text in blocks if path in kept)
+    article = _article_around(centre, blocks)
+    kept = {path for path, found in paths.items() if path[: len(article)] == article or ratio(found) >= least}
+    return " ".join(text for path, text, _ in blocks if path in kept)
+
+
+def _article_around(centre: Path, blocks: list[tuple[Path, str, bool]]) -> Path:
+    """The outermost article element around ``centre``, or else ``centre``, widened as long as links
+    do not make up half of what is added; never beyond the main element, or an article outside one."""
+    elements = [name.partition(".")[0] for name in centre]
+    size = elements.index("article") + 1 if "article" in elements else len(centre)
+    least = elements.index("main") + 1 if "main" in elements else size if "article" in elements else 0
+    while size > least:
+        added = [(len(text), linked) for path, text, linked in blocks if path[: size - 1] == centre[: size - 1] and path[:size] != centre[:size]]
+        if added and 2 * sum(n for n, linked in added if linked) >= sum(n for n, _ in added):
+            break
+        size -= 1
+    return centre[:size]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

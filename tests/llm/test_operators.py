@@ -191,6 +191,15 @@ def test_parts_that_stand_apart_take_no_article_with_them(page):
     assert main_text.main_text(page) == "Body, text."
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", "<div id=page>{}</div>"])
+def test_main_text_is_the_whole_article(around):
+    long = "A long paragraph, with much to say; it goes on, and on, to its end. " * 5
+    parts = f'<h1>Title</h1><div class="lead">Short lead</div><div class="body"><p>{long}<p>{long}</div><figure id="f1">Caption</figure>'
+    links = "<ul><li><a href=/a>First page</a><li><a href=/b>Second page</a></ul>"
+    page = f"<body><div>{links}</div>{around.format(parts)}</body>"
+    assert main_text.main_text(page) == f"Title Short lead {long}{long}Caption"
+
+
 def test_tokens_equal_the_tokenizers_library():
     theirs = Tokenizer.from_file(byte_bpe.default_tokenizer_file())
     ours = byte_bpe.tokenizer(open(byte_bpe.default_tokenizer_file()).read())
