@@ -3,8 +3,10 @@
 Rules judge the urls they fit.  The rest is judged by host: trust starts at hosts whose
 pages rules allow and follows links forward (whom trusted hosts link to is trusted);
 distrust starts at hosts whose pages rules block and follows links backward (who links
-to blocked hosts is distrusted).  Both are personalised PageRank scores, computed by
-joins and sums over the edges between hosts.
+to blocked hosts is distrusted).  Both are personalised PageRank scores as seen from the
+judged host: how often a random walk from it, along links for distrust and against them
+for trust, visits such hosts.  So a score depends on the host's own links, not on how many
+other hosts share its neighbours.  Scores are computed by joins and sums over the edges.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 
 from cohortlift.config import cut_lineage
 
+# How much of its trust or distrust a host passes on along links.
+DAMPING = 0.5
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # An absolute link in an anchor, up to the end of its host.
@@ -94,17 +99,18 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.5, steps: int = 8, cut_every: int = 4) -> DataFrame:
-    """Personalised PageRank of every host that is reached: ``host, trust, distrust``.
+def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps: int = 8, cut_every: int = 4) -> DataFrame:
+    """Trust and distrust of every host that is reached: ``host, trust, distrust``.
 
-    ``seeds`` has host, trusted and blocked, each from 0 to 1.  A host that only its own
-    seed reaches keeps that seed's value.  After ``steps`` steps what is still to come is
+    A host takes over ``damping`` times the mean trust of the hosts that link to it and the mean
+    distrust of those that it links to, weighted by links.  ``seeds`` has host, trusted and
+    blocked, each from 0 to 1.  A host that only its own seed reaches keeps that seed's value.  After ``steps`` steps what is still to come is
     under ``damping ** steps``.  Null seeds count as 0.
     """
     total = lambda by: links.groupBy(by).agg(F.sum("weight").alias("total"))
     flows = (
-        links.join(total("source"), "source").select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("share"))
-        .unionByName(links.join(total("target"), "target").select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), (F.col("weight") / F.col("total")).alias("share")))
+        links.join(total("target"), "target").select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("share"))
+        .unionByName(links.join(total("source"), "source").select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), (F.col("weight") / F.col("total")).alias("share")))
     )
     flows = cut_lineage(flows)
     start = cut_lineage(
@@ -124,16 +130,18 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.5, steps: int
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES, threshold: float = 0.5) -> DataFrame:
     """Judge every page: page_id, host, path, rule, verdict, trust, distrust.
 
-    A rule decides where one fits; elsewhere a host is blocked when its distrust exceeds
-    its trust by ``threshold`` or more, and allowed otherwise.  A null url, or one without
-    ``://``, has an empty host and path, which no rule fits, and is allowed.
+    A rule decides where one fits; elsewhere a host is blocked when its distrust exceeds its
+    trust by as much as if ``threshold`` of its links led to blocked hosts, and allowed otherwise.
+    A null url, or one without ``://``, has an empty host and path, which no rule fits, and is
+    allowed.
     """
     judged = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    share = lambda verdict: F.avg(F.when(F.col("match.verdict") == verdict, 1.0).otherwise(0.0))
+    # Of the pages that rules fit; the others say nothing about their host.
+    share = lambda verdict: F.avg(F.when(F.col("match").isNotNull(), (F.col("match.verdict") == verdict).cast("double")))
     seeds = judged.where("host != ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked"))
     hosts = spread(seeds, host_links(judged))
-    by_host = F.when(F.col("distrust") - F.col("trust") >= threshold, "block").otherwise("allow")
+    by_host = F.when(F.col("distrust") - F.col("trust") >= threshold * DAMPING, "block").otherwise("allow")
     return judged.drop("html").join(hosts, "host", "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),
         F.coalesce("match.verdict", by_host).alias("verdict"),

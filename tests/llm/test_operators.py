@@ -58,6 +58,15 @@ def test_rules_judge_urls_and_distrust_flows_back_along_links(spark):
     assert host_trust.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_hosts_are_judged_by_their_own_links_however_many_share_them(spark):
+    bad, good = '<a href="http://bad.net/es/1">x</a>', "".join(f'<a href="http://good{i}.org/">x</a>' for i in range(9))
+    rows = [("http://bad.net/es/1", "")] + [(f"http://bad.net/{i}", "") for i in range(9)]
+    rows += [(f"http://www.friend{i}.org/", bad) for i in range(20)] + [("http://portal.org/", bad + good)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in host_trust.judge_urls(pages).collect()}
+    assert got == {i: "block" for i in range(30)} | {30: "allow"}
+
+
 def test_passages_are_found_despite_replaced_words(spark):
     item = sentence(5, 30)
     near = item.copy()
