@@ -6,9 +6,9 @@ Two kinds of lanes make up a vector:
 
 * identity lanes, a 512-bit hash of the paragraph, summed modulo 2**64: fingerprints are
   equal when, and practically only when, the paragraphs are;
-* likeness lanes, in which each word start of the paragraph adds 1 or subtracts 1 at a
-  hashed place, summed modulo 2**16: the squared length of the difference of two such sums
-  estimates how many word starts differ.
+* likeness lanes, in which each stretch of a few bytes, one from every byte of the paragraph,
+  adds 1 or subtracts 1 at a hashed place, summed modulo 2**32: the squared length of the
+  difference of two such sums estimates how many stretches differ.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 IDENTITY_LANES = 8
 LIKENESS_LANES = 256
-START_BYTES = 8
+STRETCH_BYTES = 8
+# Bytes looked at together, so that long texts take no more memory.
+PORTION = 1 << 16
 
 
 class Fingerprint:
@@ -39,9 +41,9 @@ class Fingerprint:
         """The fingerprint of a text whose paragraphs are its lines; an empty text has none."""
         data = text.encode()
         if not data:
-            return cls(np.zeros(IDENTITY_LANES, "<u8"), np.zeros(LIKENESS_LANES, "<i2"))
+            return cls(np.zeros(IDENTITY_LANES, "<u8"), np.zeros(LIKENESS_LANES, "<i4"))
         hashes = b"".join(hashlib.blake2b(line, digest_size=8 * IDENTITY_LANES).digest() for line in data.split(b"\n"))
-        return cls(np.frombuffer(hashes, "<u8").reshape(-1, IDENTITY_LANES).sum(axis=0, dtype="<u8"), _word_starts(data))
+        return cls(np.frombuffer(hashes, "<u8").reshape(-1, IDENTITY_LANES).sum(axis=0, dtype="<u8"), _stretches(data))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.identity + other.identity, self.likeness + other.likeness)
@@ -56,7 +58,7 @@ class Fingerprint:
         return base64.b64encode(self.identity.tobytes() + self.likeness.tobytes()).decode()
 
     def near(self, other: Fingerprint) -> float:
-        """From 0 to 1: the estimated share of word starts, with repeats, that both have."""
+        """From 0 to 1: the estimated share of stretches, with repeats, that both have."""
         if self == other:
             return 1.0
         length = lambda lanes: float(np.square(lanes.astype("f8")).sum())
@@ -64,18 +66,23 @@ class Fingerprint:
         return max(0.0, 1.0 - length(self.likeness - other.likeness) / both) if both else 0.0
 
 
-def _word_starts(data: bytes) -> np.ndarray:
-    """Likeness lanes.  A word start is the START_BYTES bytes from where a line or a word begins,
-    if they lie within one line."""
-    raw = np.frombuffer(data + b"\n" * START_BYTES, np.uint8)
-    starts = np.flatnonzero((raw[: len(data)] == 32) | (raw[: len(data)] == 10)) + 1
-    starts = np.concatenate([[0], starts])
-    seen = np.lib.stride_tricks.sliding_window_view(raw, START_BYTES)[np.minimum(starts, len(data))]
-    seen = np.ascontiguousarray(seen[(seen != 10).all(axis=1)]).view("<u8").ravel()
-    mixed = seen * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    place, up = (mixed >> np.uint64(56)).astype(np.intp), (mixed >> np.uint64(55)).astype(np.int64) & 1
-    return np.bincount(place, weights=2 * up - 1, minlength=LIKENESS_LANES).astype(np.int64).astype("<i2")
+def _stretches(data: bytes) -> np.ndarray:
+    """Likeness lanes.  A stretch is the STRETCH_BYTES bytes from any byte of a line on, or fewer
+    where the line ends."""
+    raw = np.frombuffer(data + b"\n" * STRETCH_BYTES, np.uint8)
+    lanes = np.zeros(2 * LIKENESS_LANES, np.int64)
+    for at in range(0, len(data), PORTION):
+        part = raw[at : min(at + PORTION, len(data)) + STRETCH_BYTES - 1]
+        seen = np.lib.stride_tricks.sliding_window_view(part, STRETCH_BYTES).copy().view("<u8").ravel()
+        ends = np.flatnonzero(part == 10)
+        for left in range(STRETCH_BYTES):
+            short = ends - left
+            seen[short[(short >= 0) & (short < len(seen))]] &= np.uint64((1 << 8 * left) - 1)
+        seen = seen[part[: len(seen)] != 10]
+        mixed = seen * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        lanes += np.bincount((mixed >> np.uint64(55)).astype(np.intp), minlength=len(lanes))
+    return (lanes[1::2] - lanes[::2]).astype("<i4")
 
 
 def edited(text: str, following: str) -> str:

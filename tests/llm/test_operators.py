@@ -183,6 +183,18 @@ def test_fingerprints_take_paragraphs_in_and_out(spark):
     assert [got[i].edited_sha256 for i in range(4)] == [hashlib.sha256(t.encode()).hexdigest() for t in edited]
 
 
+def test_likeness_reads_every_part_of_a_paragraph():
+    of, draw = fingerprints.Fingerprint.of, random.Random(21)
+    # Invented characters without spaces, as in Chinese.
+    a, b = ("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(2000)) for _ in range(2))
+    assert of(a).near(of(a[:9] + b)) < 0.2
+    assert of(a).near(of(a[:1500] + b[:500])) == pytest.approx(0.75, abs=0.1)
+    short = [f"{i:03}" for i in draw.sample(range(1000), 400)]
+    assert of("\n".join(short)).near(of("\n".join([*short[:399], "x"]))) > 0.9
+    parts = [a * 12, "", "ab", b * 12, "word " * 30_000]
+    assert (of("\n".join(parts)).likeness == sum(of(x).likeness for x in parts)).all()
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = """<header><h1>Site</h1></header><div id=menu><a href=x>Home</a></div><div class="post"><h2>A &amp; B</h2><p>First,
       with <i>te</i>xt.<p>Second here.<ul><li>one<li>two</ul></div><div class=sidebar>foo, bar.</div><script>"</p>"</script>"""
