@@ -230,9 +230,11 @@ def with_language(docs: DataFrame, per_language: int = 300) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts whose language cannot be told; a null ``lang`` is filled in."""
-    found = with_language(docs).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """``docs`` without null texts and those without a letter.  A null ``lang`` is filled in; it
+    stays null if no document has a language to learn from."""
+    told = F.col("lang_pred") != UNDETERMINED
+    found = with_language(docs).where(told | F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from cohortlift.llm.near_duplicates import one_of_each
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts whose language cannot be told, like empty ones and those without a letter."""
+    """Drop texts that are in no language: empty ones and those without a letter."""
     return with_known_language(docs)
 
 

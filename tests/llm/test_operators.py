@@ -143,6 +143,11 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert len(held) > 100 and np.mean([a == b for a, b in held]) > 0.97
 
 
+def test_texts_are_kept_where_no_language_can_be_learned(spark):
+    docs = documents(spark, ["Some words.", None, "", "123 _ !", "漢字"])
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [(0, None), (4, None)]
+
+
 def brute_components(texts, words, percent):
     sets = []
     for text in texts:
