@@ -18,6 +18,7 @@ the frequent phrases hold them all.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -31,8 +32,9 @@ from pyspark.sql import functions as F
 from cohortlift.config import cut_lineage
 
 LONGEST = 5  # words of a phrase
-BLOCK_BYTES = 12 << 20  # text that is counted at once
-RANGE_BYTES = 4 << 20  # text for each range of fingerprints in the shuffle
+BLOCK_BYTES = 6 << 20  # text that is counted at once
+HELD = 300_000  # phrases that a task counts before it hands them on
+RANGE_BYTES = 16 << 20  # text for each range of fingerprints in the shuffle
 MOST_BITS = 27  # frequent fingerprints are marked in at most 2^27 bits
 SPREAD = 64  # parts in which a language's phrases are ranked first
 
@@ -212,23 +214,33 @@ def frequent_phrases(docs: DataFrame, least: int = 100, hash_bits: int = 64) ->
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
+        held: Counter[tuple[str, str | None, int]] = Counter()
         for block in _blocks(batches, hash_bits):
-            total = np.bincount(block.lang, minlength=len(block.langs))
-            rows = [(lang, None, 0, int(t)) for lang, t in zip(block.langs, total)]
+            held.update({(lang, None, 0): t for lang, t in zip(block.langs, np.bincount(block.lang, minlength=len(block.langs)).tolist())})
             number = block.word_numbers()
             for n in range(1, LONGEST + 1):
                 first, hashes = block.runs(n)
                 mark = (hashes >> np.uint64(64 - mark_bits)).astype(np.int64)
                 chosen = (marks[mark >> 3] >> (7 - (mark & 7)).astype(np.uint8)) & 1 == 1
                 for at, times in _pointed(number, block.lang, first[chosen], hashes[chosen], n):
-                    rows += [(block.langs[block.lang[i]], block.phrase(i, n), n, t) for i, t in zip(at.tolist(), times.tolist())]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), [pa.string(), pa.string(), pa.int32(), pa.int64()])), ["lang", "phrase", "words", "times"])
+                    for i, t in zip(at.tolist(), times.tolist()):
+                        held[block.langs[block.lang[i]], block.phrase(i, n), n] += t
+            if len(held) > HELD:
+                yield from _counted(held)
+                held.clear()
+        yield from _counted(held)
 
     read_again = texts.mapInArrow(read, "lang string, phrase string, words int, times long")
     counts = read_again.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
     return counts.where((F.col("times") >= least) | F.col("phrase").isNull())
 
 
+def _counted(held: Counter) -> Iterator[pa.RecordBatch]:
+    if held:
+        columns = [*zip(*held), held.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.string(), pa.int32(), pa.int64()])], ["lang", "phrase", "words", "times"])
+
+
 def _pointed(number: np.ndarray, lang: np.ndarray, first: np.ndarray, hashes: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A place where each run stands, and how often it occurs.
 
