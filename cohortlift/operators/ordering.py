@@ -80,9 +80,10 @@ def with_counts_below(
         "_bucket",
         *[F.coalesce(F.sum(f"_t_{c}").over(across), F.lit(0)).alias(f"_o_{c}") for c in count_cols],
     )
-    joined = b.join(F.broadcast(offsets), on=[*group_cols, "_bucket"], how="inner") if group_cols else b.join(
-        F.broadcast(offsets), on=["_bucket"], how="inner"
-    )
+    # The optimiser may carry the bucket expression over to the other side of an equality of plain
+    # columns, where the value does not exist; it leaves structs alone.
+    offsets = offsets.withColumn("_key", F.struct("_bucket")).drop("_bucket")
+    joined = b.withColumn("_key", F.struct("_bucket")).join(F.broadcast(offsets), [*group_cols, "_key"])
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     return joined.select(
         *counts.columns,

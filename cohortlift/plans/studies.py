@@ -4,7 +4,9 @@ reuses controls and the one that matches one-to-one without reuse)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.config import cut_lineage, job_dir
@@ -77,6 +79,16 @@ def _l2(filled: DataFrame) -> PS.FittedModel:
     return PS.fit_logistic_l2(filled, design, "treated")
 
 
+def has_both_arms(units: DataFrame) -> bool:
+    """Whether there are both treated and other units, without which no model can be fitted."""
+    return units.select("treated").distinct().count() == 2
+
+
+def _score(filled: DataFrame, fit: Callable[[DataFrame], PS.FittedModel]) -> Column:
+    """Scores by the model that ``fit`` finds; missing where an arm is empty, so nothing is matched."""
+    return fit(filled).score() if has_both_arms(filled) else F.lit(None).cast("double")
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propensity design per unit: four numeric covariates, then one 0/1
     entry per level of each categorical covariate, with the term names."""
@@ -116,7 +128,7 @@ def propensity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-propensity pairs (controls reusable) under the unpenalised
     model; the scored units and the pairs are saved as tables."""
     filled = _prepared(spark, data_dir)
-    scored = filled.select("unit_id", "treated", _glm(filled).score().alias("propensity_score"))
+    scored = filled.select("unit_id", "treated", _score(filled, _glm).alias("propensity_score"))
     out = job_dir(spark, "propensity_pairs", data_dir)
     scored = save_table(scored, f"{out}/scored_units")
     pairs = M.match_nearest(scored, "unit_id", "propensity_score", "treated")
@@ -128,7 +140,7 @@ def caliper_matching(spark: SparkSession, data_dir: str, width: float = 0.2) ->
     it is farther than ``width`` standard deviations of all scores.  The caliper and
     the numbers of matched and dropped units are saved as the table ``report``."""
     filled = _prepared(spark, data_dir)
-    scored = cut_lineage(filled.select("unit_id", "treated", _l2(filled).score().alias("score")))
+    scored = cut_lineage(filled.select("unit_id", "treated", _score(filled, _l2).alias("score")))
     caliper = width * (scored.agg(F.stddev_samp("score")).first()[0] or 0.0)
     pairs = M.match_nearest(scored, "unit_id", "score", "treated")
     near = pairs.select("treated_id", F.when(F.col("distance") <= caliper, F.col("control_id")).alias("control_id"))
@@ -148,7 +160,7 @@ def caliper_matching(spark: SparkSession, data_dir: str, width: float = 0.2) ->
 def _scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled units with their penalised-model ``score`` and the outcomes of PAIR_OUTCOMES."""
     filled = _prepared(spark, data_dir).withColumn("site_applicant_num", yes_no_flag(F.col("is_site_applicant")))
-    return cut_lineage(filled.withColumn("score", _l2(filled).score()))
+    return cut_lineage(filled.withColumn("score", _score(filled, _l2)))
 
 
 def matched_pair_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
