@@ -9,12 +9,12 @@ time on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ BATCH_WINDOWS = 1024
 PORTION_CHARS = 1 << 19
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -211,8 +211,8 @@ def labelled_sample(docs: DataFrame, per_language: int = 300) -> list[tuple[str,
     return sorted((r.text, r.lang) for r in rows if _LETTER.search(r.text))
 
 
-def with_language(docs: DataFrame, per_language: int = 300) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``docs`` (doc_id, text, lang), from the text alone."""
+def _found(docs: DataFrame, per_language: int) -> DataFrame:
+    """``docs`` with the struct ``__found`` (lang_pred, score)."""
     sample = labelled_sample(docs, per_language)
     net = train([t for t, _ in sample], [x for _, x in sample])
 
@@ -226,15 +226,22 @@ def with_language(docs: DataFrame, per_language: int = 300) -> DataFrame:
                 scores += found[1].tolist()
             yield pd.DataFrame({"lang_pred": languages, "score": scores})
 
-    return docs.withColumn("__found", predict("text")).select(*docs.columns, "__found.lang_pred", "__found.score")
+    return docs.withColumn("__found", predict("text"))
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without null texts and those without a letter.  A null ``lang`` is filled in; it
-    stays null if no document has a language to learn from."""
-    told = F.col("lang_pred") != UNDETERMINED
-    found = with_language(docs).where(told | F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
-    return found.withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(*docs.columns)
+def with_language(docs: DataFrame, per_language: int = 300) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to ``docs`` (doc_id, text, lang), from the text alone.
+    They take the place of columns of these names."""
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return _found(docs, per_language).select(*kept, "__found.lang_pred", "__found.score")
+
+
+def with_known_language(docs: DataFrame, per_language: int = 300) -> DataFrame:
+    """``docs`` without null texts and those without a letter, with all their columns.  A null
+    ``lang`` is filled in; it stays null if no document has a language to learn from."""
+    told = F.col("__found.lang_pred") != UNDETERMINED
+    found = _found(docs, per_language).where(told | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(told, F.col("__found.lang_pred")))).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

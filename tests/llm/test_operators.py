@@ -263,3 +263,13 @@ def test_tables_of_odd_rows_keep_every_row(spark, odd):
                        (fingerprints.document_fingerprints, "documents"), (near_duplicates.document_components, "documents"),
                        (warc.archive_pages, "pages"), (main_text.page_texts, "pages"), (host_trust.judge_page_urls, "pages")):
         assert job(spark, odd).count() == spark.read.parquet(os.path.join(odd, f"{table}.parquet")).count()
+
+
+def test_columns_named_as_the_results_stay_apart(spark):
+    docs = spark.createDataFrame([(1, "½ ² Ⅷ", None, 0.5, "x"), (2, "Some words", "en", 0.7, "y"), (3, "More words", None, None, None)],
+                                 "doc_id long, text string, lang string, score double, lang_pred string")
+    kept = byte_language.with_known_language(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == [(2, "Some words", "en", 0.7, "y"), (3, "More words", "en", None, None)]
+    found = byte_language.with_language(docs)
+    assert found.columns == ["doc_id", "text", "lang", "lang_pred", "score"]
+    assert found.where("doc_id = 1").first().lang_pred == "und"
