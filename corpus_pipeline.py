@@ -18,13 +18,21 @@ from cohortlift.llm.decontamination import without_benchmark
 from cohortlift.llm.near_duplicates import one_of_each
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python workers a thousand at a time for the rest of the session: they can be
+    long, and a batch is held several times over on its way."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in no language: empty ones and those without a letter."""
+    in_small_batches(spark)
     return with_known_language(docs)
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    in_small_batches(spark)
     return one_of_each(docs)
 
 
@@ -35,6 +43,7 @@ def unseen_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of texts: doc_id, lang, source, n_tokens, token_ids."""
+    in_small_batches(spark)
     encoded = encode_documents(docs.select("doc_id", "lang", "source", "text"))
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
