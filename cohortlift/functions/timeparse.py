@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.functions.text import strip_all_space
 
 
 def ntz(text: str) -> Column:
@@ -39,9 +38,9 @@ def _div(num: Column, den: int) -> Column:
 
 
 # month/day/year with 1-2 digit month and day, optional " H:M:S[.fraction]"
-_US = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,9})?)?$"
+_US = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?)?\z"
 # ISO year-month-day, optional "THH:mm:ss[.fraction]"
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?)?$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?)?\z"
 
 
 # Separators of both shapes; a text that passed one of the patterns splits
@@ -75,10 +74,10 @@ def _parse_shapes(us: Column, iso: Column, tokens: Column) -> Column:
 def parse_client_ts(text: Column) -> Column:
     """Parse browser time text given month-first (``9/14/2020 13:05:07``) or
     ISO (``2020-09-14T13:05:07``); a date alone means midnight.  Surrounding
-    spaces are ignored; junk and impossible dates or times give NULL.  For
-    whole tables prefer :func:`with_client_ts`, which evaluates the shared
+    spaces are ignored, other white space isn't; seconds may have up to six decimals.
+    Junk and impossible dates or times give NULL.  For whole tables prefer :func:`with_client_ts`, which evaluates the shared
     parts once per row."""
-    t = strip_all_space(text)
+    t = F.trim(text)
     return _parse_shapes(t.rlike(_US), t.rlike(_ISO), F.split(t, _SEPARATORS))
 
 
@@ -88,7 +87,7 @@ def with_client_ts(df: DataFrame, text: str, out: str) -> DataFrame:
     tokens are projected first, so each runs once per row instead of once
     in every branch that reads a field."""
     cols = [c for c in df.columns if c != out]
-    t = strip_all_space(F.col(text))
+    t = F.trim(F.col(text))
     shaped = df.select(
         *cols,
         t.rlike(_US).alias("_ct_us"),

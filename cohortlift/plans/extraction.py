@@ -236,8 +236,8 @@ SELECT event_id, event_ts_utc,
 FROM u
 """
 
-_US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,9})?)?$"
-_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?)?$"
+_US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?)?$"
+_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?)?$"
 
 
 def _ts_part(us: int, iso: int) -> str:
@@ -249,7 +249,7 @@ def _ts_part(us: int, iso: int) -> str:
 
 PARSE_CLIENT_TIMESTAMPS_SQL = f"""
 WITH e AS (SELECT DISTINCT event_id, event_ts, client_ts_text FROM funnel_events),
-t AS (SELECT event_id, event_ts, regexp_replace(client_ts_text, '^{_WS}+|{_WS}+$', '', 'g') AS s FROM e),
+t AS (SELECT event_id, event_ts, trim(client_ts_text, ' ') AS s FROM e),
 p AS (
   SELECT event_id, event_ts,
          TRY_CAST({_ts_part(3, 1)} AS INTEGER) AS y, TRY_CAST({_ts_part(1, 2)} AS INTEGER) AS mo,

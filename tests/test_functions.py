@@ -42,6 +42,11 @@ def test_parse_client_ts(spark):
         "09/14/2020": dt.datetime(2020, 9, 14),
         " 9/4/2020 3:05:07 ": dt.datetime(2020, 9, 4, 3, 5, 7),
         "11/22/2020 16:36:12.250000": dt.datetime(2020, 11, 22, 16, 36, 12, 250000),
+        "2020-11-22T16:36:12.5": dt.datetime(2020, 11, 22, 16, 36, 12, 500000),
+        "2020-11-22T16:36:12.2500001": None,
+        "2020-11-22T16:36:12.": None,
+        "9/14/2020\t": None,
+        "9/14/2020\n": None,
         "2020-02-29T00:00:00": dt.datetime(2020, 2, 29),
         "2019-02-29T00:00:00": None,
         "13/01/2020": None,
