@@ -21,13 +21,20 @@ Tree = dict[str, dict[str, dict[int, float]]]
 _DRAWS = 2.0**53
 
 
-def balanced_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> Tree:
-    """A tree of equally weighted shards.  The last region may be partly filled."""
+def balanced_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2, founded: int = 8) -> Tree:
+    """A tree of equally weighted shards.
+
+    The first ``founded`` shards fill racks and regions, the last of which may be partly filled.
+    Each later one stands in a region of its own, as ``with_new_region`` adds it, so from there on
+    a tree of one more shard takes rows only into that shard.
+    """
     tree: Tree = {}
-    for shard in range(shards):
+    for shard in range(min(shards, founded)):
         rack = shard // shards_per_rack
         region = tree.setdefault(f"region{rack // racks_per_region}", {})
         region.setdefault(f"rack{rack}", {})[shard] = 1.0
+    for _ in range(founded, shards):
+        tree = with_new_region(tree)
     return tree
 
 

@@ -273,3 +273,14 @@ def test_columns_named_as_the_results_stay_apart(spark):
     found = byte_language.with_language(docs)
     assert found.columns == ["doc_id", "text", "lang", "lang_pred", "score"]
     assert found.where("doc_id = 1").first().lang_pred == "und"
+
+
+def test_each_further_shard_takes_rows_only_into_itself(spark):
+    rows = spark.range(4000).withColumnRenamed("id", "doc_id")
+    for shards in range(8, 12):
+        rows = sharding.place(rows, sharding.balanced_tree(shards), "doc_id", f"of{shards}")
+    rows = sharding.place(rows, sharding.with_new_region(sharding.balanced_tree(8)), "doc_id", "grown").toPandas()
+    assert (rows.grown == rows.of9).all()
+    for before, after in ((8, 9), (9, 10), (10, 11)):
+        moved = rows[rows[f"of{before}"] != rows[f"of{after}"]]
+        assert set(moved[f"of{after}"]) == {before} and 150 < len(moved) < 700
