@@ -83,24 +83,30 @@ def null_safe_total(columns: list[str]) -> Column:
     return total
 
 
-def qualifying_clicks(
+def qualifying_click_times(
     events: DataFrame,
     window: Window = CLICK_WINDOW,
     location: str = EXPOSURE_LOCATION,
     label: str = EXPOSURE_LABEL,
 ) -> DataFrame:
-    """Accounts with at least one exposure event in the window, one row each.
+    """``account_id, event_ts`` of every exposure event in the window.
     Text is matched exactly: case, spacing and dash kind all count."""
-    return (
-        events.where(
-            F.col("account_id").isNotNull()
-            & (F.col("location") == F.lit(location))
-            & (F.col("label") == F.lit(label))
-            & window.contains(F.col("event_ts"))
-        )
-        .select("account_id")
-        .distinct()
-    )
+    return events.where(
+        F.col("account_id").isNotNull()
+        & (F.col("location") == F.lit(location))
+        & (F.col("label") == F.lit(label))
+        & window.contains(F.col("event_ts"))
+    ).select("account_id", "event_ts")
+
+
+def qualifying_clicks(
+    events: DataFrame,
+    window: Window = CLICK_WINDOW,
+    location: str = EXPOSURE_LOCATION,
+    label: str = EXPOSURE_LABEL,
+) -> DataFrame:
+    """Accounts with at least one exposure event in the window, one row each."""
+    return qualifying_click_times(events, window, location, label).select("account_id").distinct()
 
 
 def site_user_facts(sessions: DataFrame, window: Window = FACT_WINDOW) -> DataFrame:

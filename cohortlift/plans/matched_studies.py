@@ -10,11 +10,14 @@ from cohortlift.operators import matching as M
 from cohortlift.operators import propensity as PS
 from cohortlift.operators import ranks as R
 from cohortlift.operators.cleaning import is_treated
+from cohortlift.operators.cohorts import FACT_WINDOW
 from cohortlift.operators.imputation import fit_imputation
 from cohortlift.operators.neighbours import nearest_controls
+from cohortlift.operators.saved_models import load_model, save_model
 from cohortlift.plans import extraction, studies
 from cohortlift.plans.study_tables import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES
 from cohortlift.sources import csv_exports as X
+from cohortlift.functions.timeparse import utc_bound
 from cohortlift.sources import tables
 
 CLICKSTREAM_NUMBERS = ["year_built", "replacement_amount_number", "square_footage"]
@@ -108,3 +111,43 @@ def study_from_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
         of(t, n).alias("n_treated"), of(~t, n).alias("n_control"), (of(t, F.col("total")) / of(t, n)).alias("mean_treated"),
         (of(~t, F.col("total")) / of(~t, n)).alias("mean_control"), (of(t, n * F.col("matched")) / of(t, n)).alias("mean_matched_control"),
     )
+
+
+def matched_gap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain are the matched gaps when controls are reused?  Standard errors and 95 % intervals
+    that take all treated units of one control together.  No rows if an arm is empty."""
+    scored = studies._scored_outcomes(spark, data_dir)
+    outcomes = studies.PAIR_OUTCOMES
+    side = lambda name: scored.select(F.col("unit_id").alias(f"{name}_id"), *[F.col(o).cast("double").alias(o) for o in outcomes])
+    pairs = M.match_nearest(scored, "unit_id", "score", "treated")
+    # One row for each control, however many treated units share it.
+    shared = pairs.join(side("treated"), "treated_id").groupBy("control_id").agg(F.count("*").alias("n"), *[F.sum(o).alias(f"of_{o}") for o in outcomes])
+    long = cut_lineage(shared.join(side("control"), "control_id").select("n", F.explode(F.array(*[
+        F.struct(F.lit(o).alias("outcome"), F.col(f"of_{o}").alias("treated"), (F.col("n") * F.col(o)).alias("control")) for o in outcomes
+    ])).alias("x")).select("n", "x.*"))
+    n = F.sum("n")
+    gaps = long.groupBy("outcome").agg(n.alias("n_treated"), (F.sum("treated") / n).alias("mean_treated"), (F.sum("control") / n).alias("mean_control"))
+    gaps = gaps.withColumn("gap", F.col("mean_treated") - F.col("mean_control"))
+    off = F.col("treated") - F.col("control") - F.col("n") * F.col("gap")
+    # One row for each outcome is broadcast.
+    errors = long.join(F.broadcast(gaps.select("outcome", "gap")), "outcome").groupBy("outcome").agg((F.sqrt(F.sum(off * off)) / n).alias("std_error"))
+    reach = 1.959964 * F.col("std_error")
+    return gaps.join(errors, "outcome").withColumns({"lower": F.col("gap") - reach, "upper": F.col("gap") + reach})
+
+
+def score_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely were visitors who came after the study to use the feature?  The model is fitted on
+    the study's cohorts, saved with its fills and levels, and new sessions are scored with what was
+    loaded.  No rows if a cohort is empty."""
+    rows = cut_lineage(extraction.cohorts(spark, data_dir, revenue_only=True).select((F.col("cohort") == "exposed").alias("treated"), *CLICKSTREAM_NUMBERS, *CLICKSTREAM_CATEGORIES))
+    if not studies.has_both_arms(rows):
+        return spark.createDataFrame([], "session_id bigint, account_id bigint, score double")
+    fills = fit_imputation(rows, CLICKSTREAM_NUMBERS, CLICKSTREAM_CATEGORIES)
+    filled = cut_lineage(fills.apply(rows))
+    design = PS.build_design(filled, CLICKSTREAM_NUMBERS, CLICKSTREAM_CATEGORIES, drop_first=False)
+    path = f"{job_dir(spark, 'score_new_visitors', data_dir)}/model"
+    save_model(spark, path, fills, PS.fit_logistic_l2(filled, design, "treated"))
+    fills, model = load_model(spark, path)
+    late = (F.col("is_site_user") == F.lit(True)) & F.col("replacement_amount_number").isNotNull() & (F.col("session_ts") >= utc_bound(FACT_WINDOW.end, FACT_WINDOW.zone))
+    sessions = tables.site_sessions(spark, data_dir).where(late).select("session_id", "account_id", *CLICKSTREAM_NUMBERS, *CLICKSTREAM_CATEGORIES)
+    return fills.apply(tables.copies_once(sessions, "session_id")).select("session_id", "account_id", model.score().alias("score"))

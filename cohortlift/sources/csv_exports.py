@@ -58,28 +58,23 @@ def csv_field(c: Column, dtype: T.DataType) -> Column:
 
 
 def write_headed_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV folder (one header per part file),
-    replacing any earlier export.  Lines are formatted with Spark
-    expressions and written through the CSV writer as a single unquoted
-    column named by the header line."""
-    header = ",".join(df.columns)
+    """Write ``df`` as a headed CSV folder, replacing any earlier export.  Every part file starts with
+    the header; without rows there is a header alone.
+
+    Spark's CSV writer can't leave missing values bare while it quotes padded text, so the lines are
+    put together here and written as text, in files that end in ``.txt``.
+    """
+    header = F.lit(",".join(df.columns))
     line = F.concat_ws(",", *[csv_field(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields])
-    (
-        df.select(line.alias(header))
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("quote", "")
-        .option("escape", "")
-        .option("sep", "\u0001")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    # The lower 33 bits number the rows of a partition, and each partition becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.sparkSession.range(1).select(header) if df.isEmpty() else df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_headed_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read an export written by :func:`write_headed_csv`: empty fields are
-    missing, quoted empty fields are empty text."""
+    missing, quoted empty fields are empty text, and quoted text may hold line breaks."""
     raw = (
         spark.read.schema(schema)
         .option("header", "true")
@@ -87,6 +82,8 @@ def read_headed_csv(spark, path: str, schema: T.StructType) -> DataFrame:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

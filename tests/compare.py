@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -36,6 +37,8 @@ def _cell(x):
         return float(x)
     if isinstance(x, pd.Timestamp):
         return x.to_pydatetime().replace(tzinfo=None)
+    if type(x) is datetime.date:  # pandas reads dates as midnights
+        return datetime.datetime(x.year, x.month, x.day)
     if isinstance(x, np.generic):
         return _cell(x.item())
     return x

@@ -94,9 +94,9 @@ def test_line_quality_counts(spark, sf001):
 
 
 def test_round_trip_of_awkward_text(spark, tmp_path):
-    # Made-up rows with commas, quotes, padding, empty text and NULLs.
+    # Made-up rows with commas, quotes, padding, line breaks, a leading #, empty text and NULLs.
     schema = X.export_schema(upper=True)
-    texts = ['a,b', 'say "hi"', "  padded  ", "", None, "plain", "\ttab", "NA-like", "x", "y", "z", "w"]
+    texts = ['a,b', 'say "hi"', "  padded  ", "", None, "plain", "\ttab", "NA-like", "x\ny", 'two\r\n"lines"\n', "#z", "\rw"]
     rows = []
     for i, t in enumerate(texts):
         rows.append((t, "Mobile", None, 1990 + i, 0.5, t, "Frame", 1.5e5, None, 10.25, None, 3.0, i, None, t, "No"))
@@ -107,6 +107,16 @@ def test_round_trip_of_awkward_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_every_file_has_a_header(spark, tmp_path):
+    rows = spark.createDataFrame([(None, " a"), ("", "b"), ("c\nd", None)], "X string, Y string").repartition(3)
+    for name, df, lines in (("rows", rows, ['," a"', '"",b', '"c\nd",']), ("none", rows.limit(0), [])):
+        X.write_headed_csv(df, str(tmp_path / name))
+        files = [p.read_text() for p in (tmp_path / name).glob("part-*") if p.stat().st_size]
+        assert files and all(text.startswith("X,Y\n") for text in files)
+        assert sorted("".join(text[4:] for text in files).replace("\nd", "d").split()) == sorted(" ".join(lines).replace("\nd", "d").split())
+        assert X.read_headed_csv(spark, str(tmp_path / name), df.schema).count() == len(lines)
+
+
 def test_export_cohort_csv_round_trip(spark, odd):
     counts = {r["file"]: r["rows"] for r in exports.export_cohort_csv(spark, odd).collect()}
     units = tables.distinct_units(spark, odd).collect()

@@ -7,8 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortlift.operators.imputation import fit_imputation
+from cohortlift.operators.imputation import Imputation, fit_imputation
 from cohortlift.operators.neighbours import nearest_controls
+from cohortlift.operators.propensity import Design, FittedModel
+from cohortlift.operators.saved_models import load_model, save_model
 from cohortlift.plans import exports, extraction, matched_studies, studies
 from cohortlift.plans.study_tables import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES
 from cohortlift.sources import tables
@@ -41,8 +43,10 @@ def test_imputation_is_kept_for_later_rows(spark):
     assert [tuple(r) for r in later] == [(2.5, 0.0, "a", None), (7.0, 0.0, "c", "d")]
 
 
-def penalised_scores(x, treated):
-    """Probabilities minimising half the squared weights plus all log-losses, by Newton's method."""
+def penalised_scores(x, treated, others=None):
+    """Probabilities minimising half the squared weights plus all log-losses, by Newton's method;
+    of the rows in ``others``, if given."""
+    others = np.column_stack([np.ones(len(x if others is None else others)), x if others is None else others])
     x, y = np.column_stack([np.ones(len(x)), x]), np.asarray(treated, float)
     scale = np.maximum(abs(x).max(axis=0), 1)  # only for the solver's sake
     x, penalty = x / scale, np.diag([0.0, *(1 / scale[1:] ** 2)])
@@ -53,7 +57,7 @@ def penalised_scores(x, treated):
         w -= step
         if abs(step).max() < 1e-12:
             break
-    return 1 / (1 + np.exp(-x @ w))
+    return 1 / (1 + np.exp(-others / scale @ w))
 
 
 def design(rows, numbers, categories):
@@ -133,10 +137,50 @@ def test_study_from_clickstream(spark, sf001):
         assert r.mean_matched_control == pytest.approx(means.to_numpy()[at].mean(), rel=0.02)
 
 
+def test_gap_intervals_take_the_units_of_one_control_together(spark, sf001):
+    units = studies._scored_outcomes(spark, sf001).toPandas().set_index("unit_id")
+    pairs = studies.M.match_nearest(studies._scored_outcomes(spark, sf001), "unit_id", "score", "treated").toPandas()
+    assert pairs.control_id.duplicated().any()
+    got = {r.outcome: r for r in matched_studies.matched_gap_interval(spark, sf001).collect()}
+    assert set(got) == set(studies.PAIR_OUTCOMES)
+    for outcome, r in got.items():
+        treated, control = (units.loc[pairs[side], outcome].to_numpy(float) for side in ("treated_id", "control_id"))
+        off = pd.Series(treated - control - (treated - control).mean()).groupby(pairs.control_id).sum()
+        error = math.sqrt((off**2).sum()) / len(pairs)
+        gap = (treated - control).mean()
+        want = (len(pairs), treated.mean(), control.mean(), gap, error, gap - 1.959964 * error, gap + 1.959964 * error)
+        assert tuple(r)[1:] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_new_visitors_are_scored_as_the_cohorts_were(spark, sf001):
+    numbers, categories = matched_studies.CLICKSTREAM_NUMBERS, matched_studies.CLICKSTREAM_CATEGORIES
+    known = extraction.cohorts(spark, sf001).toPandas()
+    fills = {c: known[c].astype(float).median() for c in numbers} | {c: known[c].mode().min() for c in categories}
+    late = tables.site_sessions(spark, sf001).where("is_site_user and replacement_amount_number is not null and session_ts >= timestamp_ntz'2020-12-01 06:00:00'")
+    late = late.select("session_id", *numbers, *categories).distinct().toPandas()
+    treated = known.cohort.eq("exposed").to_numpy()
+    both = pd.concat([known, late], ignore_index=True)
+    for c, fill in fills.items():
+        both[c] = (both[c].astype(float) if c in numbers else both[c]).fillna(fill)
+    n = len(known)
+    x = design(both, numbers, categories)
+    x = x[:, x[:n].any(axis=0)]  # levels that only new visitors have say nothing
+    want = dict(zip(late.session_id, penalised_scores(x[:n], treated, x[n:])))
+    got = {r.session_id: r.score for r in matched_studies.score_new_visitors(spark, sf001).collect()}
+    assert got and got == pytest.approx(want, rel=1e-4)
+
+
+def test_a_saved_model_scores_as_before(spark, tmp_path):
+    fills = Imputation({"x": 0.1 + 0.2}, {"s": "b", "empty": "0"})
+    model = FittedModel(Design(["x"], {"s": ["", "b", "é"], "empty": []}), -0.1, [1 / 3, 0.7, -2e-17, 5.0])
+    save_model(spark, str(tmp_path / "model"), fills, model)
+    assert load_model(spark, str(tmp_path / "model")) == (fills, model)
+
+
 def test_an_empty_arm_gives_no_rows(spark, sf0001, tmp_path):
     units = tables.study_units(spark, sf0001)
     for name, rows in (("none", units.limit(0)), ("controls", units.where("cohort_type = 'Not link click'"))):
         folder = str(tmp_path / name)
         rows.write.parquet(f"{folder}/study_units.parquet")
-        for job in (matched_studies.matching_sensitivity, studies.caliper_matching, studies.matched_pair_rank_test, studies.doubly_robust_effect, studies.propensity_pairs):
+        for job in (matched_studies.matching_sensitivity, matched_studies.matched_gap_interval, studies.caliper_matching, studies.matched_pair_rank_test, studies.doubly_robust_effect, studies.propensity_pairs):
             assert job(spark, folder).count() == 0, (name, job)
