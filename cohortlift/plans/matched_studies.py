@@ -9,6 +9,7 @@ from cohortlift.config import cut_lineage, job_dir
 from cohortlift.operators import matching as M
 from cohortlift.operators import propensity as PS
 from cohortlift.operators import ranks as R
+from cohortlift.operators import subgroups as G
 from cohortlift.operators.cleaning import is_treated
 from cohortlift.operators.cohorts import FACT_WINDOW
 from cohortlift.operators.imputation import fit_imputation
@@ -151,3 +152,22 @@ def score_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     late = (F.col("is_site_user") == F.lit(True)) & F.col("replacement_amount_number").isNotNull() & (F.col("session_ts") >= utc_bound(FACT_WINDOW.end, FACT_WINDOW.zone))
     sessions = tables.site_sessions(spark, data_dir).where(late).select("session_id", "account_id", *CLICKSTREAM_NUMBERS, *CLICKSTREAM_CATEGORIES)
     return fills.apply(tables.copies_once(sessions, "session_id")).select("session_id", "account_id", model.score().alias("score"))
+
+
+def effect_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users does the feature affect differently?  Every unit with its subgroup and the effect on
+    revenue measured there.  The conditions that bound each subgroup are saved as the table
+    ``subgroups``.  No rows if an arm is empty."""
+    scored = studies._scored_outcomes(spark, data_dir)
+    if not studies.has_both_arms(scored):
+        return spark.createDataFrame([], "unit_id bigint, half string, subgroup int, effect double")
+    half = F.when(F.pmod(F.xxhash64("unit_id"), F.lit(2)) == 0, "choose").otherwise("measure")
+    units = scored.withColumn("half", half)
+    weight = F.when(F.col("treated"), 1.0).otherwise(F.col("score") / (1 - F.col("score")))
+    found = G.find_subgroups(units, "total_revenue", weight, NUMERIC_COVARIATES, CATEGORICAL_COVARIATES)
+    units = units.withColumn("subgroup", G.subgroup_number(found))
+    effects = G.measured_effects(units, "total_revenue", weight)
+    named = spark.createDataFrame([(i, " and ".join(map(str, c)) or "all units") for i, c in enumerate(found, 1)], "subgroup int, conditions string")
+    effects = studies.save_table(named.join(effects, "subgroup", "left"), f"{job_dir(spark, 'effect_by_subgroup', data_dir)}/subgroups")
+    # One row for each of at most eight subgroups is broadcast.
+    return units.join(F.broadcast(effects), "subgroup").select("unit_id", "half", "subgroup", "effect")

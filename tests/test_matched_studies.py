@@ -182,5 +182,5 @@ def test_an_empty_arm_gives_no_rows(spark, sf0001, tmp_path):
     for name, rows in (("none", units.limit(0)), ("controls", units.where("cohort_type = 'Not link click'"))):
         folder = str(tmp_path / name)
         rows.write.parquet(f"{folder}/study_units.parquet")
-        for job in (matched_studies.matching_sensitivity, matched_studies.matched_gap_interval, studies.caliper_matching, studies.matched_pair_rank_test, studies.doubly_robust_effect, studies.propensity_pairs):
+        for job in (matched_studies.matching_sensitivity, matched_studies.matched_gap_interval, matched_studies.effect_by_subgroup, studies.caliper_matching, studies.matched_pair_rank_test, studies.doubly_robust_effect, studies.propensity_pairs):
             assert job(spark, folder).count() == 0, (name, job)
