@@ -1,12 +1,11 @@
 """URL filtering by rules and by trust that spreads over links between hosts.
 
-Rules judge the urls they fit.  The rest is judged by host: trust starts at hosts whose
-pages rules allow and follows links forward (whom trusted hosts link to is trusted);
-distrust starts at hosts whose pages rules block and follows links backward (who links
-to blocked hosts is distrusted).  Both are personalised PageRank scores as seen from the
-judged host: how often a random walk from it, along links for distrust and against them
-for trust, visits such hosts.  So a score depends on the host's own links, not on how many
-other hosts share its neighbours.  Scores are computed by joins and sums over the edges.
+Rules judge the urls they fit.  The rest is judged by host.  Trust starts at hosts whose pages
+rules allow and follows links forward (whom trusted hosts link to is trusted); distrust starts at
+hosts whose pages rules block and follows links backward (who links to blocked hosts is
+distrusted).  Both are personalised PageRank scores, computed by joins and sums over the edges.
+Each is judged as a share of what the host would get if all hosts were seeds, which does not
+shrink as the graph grows or as more hosts share a neighbour.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.config import cut_lineage
 
-# How much of its trust or distrust a host passes on along links.
+# How often a random walk follows a link instead of starting again at a seed.
 DAMPING = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -79,14 +78,15 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts (``source``, ``target``, ``weight``) in pages' html.
 
     ``pages`` has host and html.  A host is also linked both ways with the domain that it
-    belongs to, as far as that domain still has a dot.
+    belongs to, if that domain has pages too.
     """
     anchors = (
         pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK_HOST), 1)).alias("target"))
         .select(F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target"))
     )
     parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    family = pages.select("host").distinct().select("host", parent.alias("parent")).where("parent != ''")
+    hosts = pages.select("host").distinct()
+    family = hosts.select("host", parent.alias("parent")).join(hosts.select(F.col("host").alias("parent")), "parent", "left_semi").where("parent != ''")
     family = family.select(F.explode(F.array(
         F.struct(F.col("host").alias("source"), F.col("parent").alias("target")),
         F.struct(F.col("parent").alias("source"), F.col("host").alias("target")),
@@ -100,48 +100,53 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps: int = 8, cut_every: int = 4) -> DataFrame:
-    """Trust and distrust of every host that is reached: ``host, trust, distrust``.
+    """PageRank of every host from seeds: ``host, trust, distrust``, and ``trust_of_all`` and
+    ``distrust_of_all``, which it would have if every host were a full seed.
 
-    A host takes over ``damping`` times the mean trust of the hosts that link to it and the mean
-    distrust of those that it links to, weighted by links.  ``seeds`` has host, trusted and
-    blocked, each from 0 to 1.  A host that only its own seed reaches keeps that seed's value.  After ``steps`` steps what is still to come is
-    under ``damping ** steps``.  Null seeds count as 0.
+    ``seeds`` has host, trusted and blocked, each from 0 to 1; null counts as 0.  A host divides what
+    it passes on among its links: trust among those that it links to, distrust among those that link
+    to it.  What is still to come after ``steps`` steps is under ``damping ** steps`` of the whole.
     """
     total = lambda by: links.groupBy(by).agg(F.sum("weight").alias("total"))
-    flows = (
-        links.join(total("target"), "target").select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("share"))
-        .unionByName(links.join(total("source"), "source").select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), (F.col("weight") / F.col("total")).alias("share")))
-    )
-    flows = cut_lineage(flows)
-    start = cut_lineage(
-        seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked"))).alias("kind", "score"))
-        .where("score > 0")
+    flow = lambda kind, start, end: links.join(total(start), start).select(
+        F.lit(kind).alias("kind"), F.col(start).alias("host"), F.col(end).alias("to"), (damping * F.col("weight") / F.col("total")).alias("share")
     )
+    flows = cut_lineage(flow("trust", "source", "target").unionByName(flow("distrust", "target", "source")))
+    linked = links.select(F.explode(F.array("source", "target")).alias("host"), F.lit(0.0).alias("trusted"), F.lit(0.0).alias("blocked"))
+    hosts = seeds.select("host", "trusted", "blocked").unionByName(linked).groupBy("host").agg(F.max("trusted").alias("trusted"), F.max("blocked").alias("blocked"))
+    start = cut_lineage(hosts.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked"))).alias("kind", "seed")).select(
+        "host", "kind", ((1 - damping) * F.coalesce("seed", F.lit(0.0))).alias("score"), F.lit(1 - damping).alias("of_all")
+    ))
     scores = start
     for step in range(1, steps + 1):
-        moved = scores.join(flows, ["host", "kind"]).select(F.col("to").alias("host"), "kind", (F.col("score") * F.col("share") * damping).alias("score"))
-        scores = start.unionByName(moved).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        moved = scores.join(flows, ["host", "kind"]).select(F.col("to").alias("host"), "kind", *[(F.col(c) * F.col("share")).alias(c) for c in ("score", "of_all")])
+        scores = start.unionByName(moved).groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("of_all").alias("of_all"))
         if step % cut_every == 0 and step < steps:
             scores = cut_lineage(scores)
-    of = lambda kind: F.round(F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)), 9).alias(kind)
-    return scores.groupBy("host").agg(of("trust"), of("distrust"))
+    of = lambda kind, c: F.sum(F.when(F.col("kind") == kind, F.col(c)))
+    return scores.groupBy("host").agg(
+        of("trust", "score").alias("trust"), of("distrust", "score").alias("distrust"), of("trust", "of_all").alias("trust_of_all"), of("distrust", "of_all").alias("distrust_of_all")
+    )
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES, threshold: float = 0.5) -> DataFrame:
     """Judge every page: page_id, host, path, rule, verdict, trust, distrust.
 
-    A rule decides where one fits; elsewhere a host is blocked when its distrust exceeds its
-    trust by as much as if ``threshold`` of its links led to blocked hosts, and allowed otherwise.
+    A rule decides where one fits.  Elsewhere a host is blocked when its share of distrust exceeds
+    its share of trust by ``threshold``.  A host with pages that rules fit is a seed as far as they
+    make up its pages, and counts in its own shares; any other is judged by its links alone.
     A null url, or one without ``://``, has an empty host and path, which no rule fits, and is
     allowed.
     """
     judged = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    # Of the pages that rules fit; the others say nothing about their host.
-    share = lambda verdict: F.avg(F.when(F.col("match").isNotNull(), (F.col("match.verdict") == verdict).cast("double")))
+    share = lambda verdict: F.avg(F.coalesce((F.col("match.verdict") == verdict).cast("double"), F.lit(0.0)))
     seeds = judged.where("host != ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked"))
-    hosts = spread(seeds, host_links(judged))
-    by_host = F.when(F.col("distrust") - F.col("trust") >= threshold * DAMPING, "block").otherwise("allow")
+    own = F.when(F.col("trusted") + F.col("blocked") > 0, 0.0).otherwise(1 - DAMPING)
+    # Rounding clears what sums in another order would leave of nothing.
+    part = lambda kind: F.coalesce(F.try_divide(F.round(kind, 9), F.round(F.col(f"{kind}_of_all") - own, 9)), F.lit(0.0)).alias(kind)
+    hosts = spread(seeds, host_links(judged)).join(seeds, "host").select("host", part("trust"), part("distrust"))
+    by_host = F.when(F.col("distrust") - F.col("trust") >= threshold, "block").otherwise("allow")
     return judged.drop("html").join(hosts, "host", "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),
         F.coalesce("match.verdict", by_host).alias("verdict"),

@@ -60,13 +60,35 @@ def test_rules_judge_urls_and_distrust_flows_back_along_links(spark):
 
 def test_hosts_are_judged_by_their_own_links_however_many_share_them(spark):
     bad, good = '<a href="http://bad.net/es/1">x</a>', "".join(f'<a href="http://good{i}.org/">x</a>' for i in range(9))
-    rows = [("http://bad.net/es/1", "")] + [(f"http://bad.net/{i}", "") for i in range(9)]
+    rows = [("http://bad.net/es/1", "")] + [(f"http://bad.net/fr/{i}", "") for i in range(9)]
     rows += [(f"http://www.friend{i}.org/", bad) for i in range(20)] + [("http://portal.org/", bad + good)]
     pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
     got = {r.page_id: r.verdict for r in host_trust.judge_urls(pages).collect()}
     assert got == {i: "block" for i in range(30)} | {30: "allow"}
 
 
+def test_trust_and_distrust_equal_the_solved_equations(spark):
+    draw, n = random.Random(5), 12
+    weights = np.array([[draw.choice([0, 0, 0, 1, 2]) * (i != j) for j in range(n)] for i in range(n)], float)
+    seeds = np.array([[draw.random(), draw.random()] if i % 3 == 0 else [0, 0] for i in range(n)], float)
+    links = spark.createDataFrame([(f"h{i}", f"h{j}", float(weights[i, j])) for i in range(n) for j in range(n) if weights[i, j]], "source string, target string, weight double")
+    hosts = spark.createDataFrame([(f"h{i}", *map(float, seeds[i])) for i in range(n)], "host string, trusted double, blocked double")
+    got = {r.host: r for r in host_trust.spread(hosts, links, steps=24).collect()}
+    for w, column, kind in ((weights, 0, "trust"), (weights.T, 1, "distrust")):
+        walk = (w / np.maximum(w.sum(axis=1, keepdims=True), 1)).T
+        for start, name in ((seeds[:, column], kind), (np.ones(n), f"{kind}_of_all")):
+            want = np.linalg.solve(np.eye(n) - host_trust.DAMPING * walk, (1 - host_trust.DAMPING) * start)
+            assert [got[f"h{i}"][name] for i in range(n)] == pytest.approx(want.tolist(), abs=1e-6)
+
+
+def test_one_blocked_page_does_not_block_its_host_and_links_alone_can(spark):
+    to = lambda host: f'<a href="http://{host}/">x</a>'
+    rows = [("http://mixed.net/es/1", "")] + [(f"http://mixed.net/{i}", "") for i in range(9)] + [("http://bad.net/fr/", ""), ("http://a.org/", ""), ("http://b.org/", to("bad.net"))]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in host_trust.judge_urls(pages).collect()}
+    assert [i for i, verdict in sorted(verdicts.items()) if verdict == "block"] == [0, 10, 12]
+
+
 def test_passages_are_found_despite_replaced_words(spark):
     item = sentence(5, 30)
     near = item.copy()
