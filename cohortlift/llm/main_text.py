@@ -41,6 +41,9 @@ HOLDERS = {"html", "body", "main", "article"}
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "option": ({"option"}, {"select"})}
 PUNCTUATION = re.compile(r"[,.;:!?…。、，！？；]")
 
+# How surely an element stands apart.  A form or a name may also belong to a frame around the whole page.
+PERHAPS, SURELY = 1, 2
+
 Path = tuple[str, ...]
 
 
@@ -48,7 +51,8 @@ def text_blocks(page: str) -> Iterator[tuple[Path, str, bool]]:
     """Blocks of text with their paths, in page order, without what stands apart by its element
     or name, and whether links hold at least half of the block.  White space inside a block is one
     space; character references are decoded."""
-    stack: list[tuple[str, str, bool]] = []  # element, its name in the path, whether it stands apart
+    stack: list[tuple[str, str, int]] = []  # element, its name in the path, how surely it stands apart
+    article_seen = False
     parts: list[str] = []
     linked, in_link = 0, False  # characters of the parts that are in links
     at = 0
@@ -76,7 +80,7 @@ def text_blocks(page: str) -> Iterator[tuple[Path, str, bool]]:
         if tag == "br":
             parts.append(" ")
             continue
-        apart = tag in APART or (not found[1] and bool(found[3]) and _stands_apart(tag, found[3]))
+        apart = _stands_apart(tag, "" if found[1] else found[3] or "")
         # Inline elements are on the stack only if they stand apart or lie in what does.
         if tag in EMPTY or (tag in INLINE and not apart and not (stack and stack[-1][2])):
             continue
@@ -94,14 +98,22 @@ def text_blocks(page: str) -> Iterator[tuple[Path, str, bool]]:
             continue
         if tag not in INLINE:
             _close_implied(stack, tag)
+        # What holds the main element or the page's first article is a frame, as "content-sidebar-wrap" is.
+        if (tag == "main" or tag == "article" and not article_seen) and stack and stack[-1][2] == PERHAPS:
+            stack = [(element, name, 0) for element, name, _ in stack]
+        article_seen = article_seen or tag in ("main", "article")
         # A header belongs to the page unless it heads an article.
-        apart = apart or tag == "header" and not any(x[0] in ("article", "main") for x in stack)
-        stack.append((tag, tag + _class_of(found[3]), apart or bool(stack) and stack[-1][2]))
+        if tag == "header" and not any(x[0] in ("article", "main") for x in stack):
+            apart = SURELY
+        stack.append((tag, tag + _class_of(found[3]), max(apart, stack[-1][2] if stack else 0)))
     yield from block()
 
 
-def _stands_apart(tag: str, attributes: str) -> bool:
-    return bool(_HIDDEN.search(attributes)) or tag not in HOLDERS and any(APART_NAMES.search("".join(x)) for x in _NAMES.findall(attributes))
+def _stands_apart(tag: str, attributes: str) -> int:
+    if tag in APART and tag != "form" or _HIDDEN.search(attributes):
+        return SURELY
+    named = tag not in HOLDERS and any(APART_NAMES.search("".join(x)) for x in _NAMES.findall(attributes))
+    return PERHAPS if named or tag == "form" else 0
 
 
 def _class_of(attributes: str) -> str:
@@ -109,7 +121,7 @@ def _class_of(attributes: str) -> str:
     return "".join("." + "".join(x) for x in names)
 
 
-def _close_implied(stack: list[tuple[str, str, bool]], tag: str) -> None:
+def _close_implied(stack: list[tuple[str, str, int]], tag: str) -> None:
     """End the paragraph, list item or cell that a new element ends without saying so."""
     last = next((depth for depth in range(len(stack) - 1, -1, -1) if stack[depth][0] not in INLINE), None)
     if last is not None and stack[last][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):

@@ -248,6 +248,13 @@ def test_main_text_is_the_whole_article(around):
     assert main_text.main_text(page) == f"Title Short lead {long}{long}Caption"
 
 
+@pytest.mark.parametrize("frame", ['<div class="content-sidebar-wrap">{}</div>', '<div id="page" class="has-sidebar"><div class="content-sidebar">{}</div></div>', "<form action=/>{}</form>"])
+def test_frames_around_the_page_keep_its_article(frame):
+    inside = '<div class="menu">Home, sweet home</div>{}<div class="sidebar">More, to read</div><div id="comments"><article>Well, said</article></div>'
+    for article in ("<main><p>Body, text.</main>", "<article><p>Body, text.</article>"):
+        assert main_text.main_text(frame.format(inside.format(article))) == "Body, text."
+
+
 def test_tokens_equal_the_tokenizers_library():
     theirs = Tokenizer.from_file(byte_bpe.default_tokenizer_file())
     ours = byte_bpe.tokenizer(open(byte_bpe.default_tokenizer_file()).read())
