@@ -122,6 +122,20 @@ def _summed(fit: DataFrame, kind: str, of: Callable[[np.ndarray], np.ndarray]) -
     return np.array([row.total for row in sums.orderBy("line").collect()])
 
 
+def _whole_sums(fit: DataFrame, kind: str) -> np.ndarray:
+    """The sum of all vectors, in whole steps: added as whole numbers, so no entry is rounded."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((x.astype(np.int64).sum(0) for x in _steps(batches, kind)), 0)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["place", "part"])
+
+    places = fit.mapInArrow(partial, "place int, part long")
+    sums = places.groupBy("place").agg(F.sum(F.col("part").cast("decimal(38,0)")).alias("total"))
+    # What exceeds a long wraps around, as the arithmetic of the deviations does.
+    return np.array([int(row.total) % 2**64 for row in sums.orderBy("place").collect()], np.uint64).astype(np.int64)
+
+
 def whiten(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", components: int = 4) -> DataFrame:
     """The first ``components`` whitened components of each row's vector.
 
@@ -144,7 +158,7 @@ def whiten(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", c
     rows = rows.where(F.length("cells") == lengths["size"])
     fit = cut_lineage(rows.select("cells").distinct())
     n = fit.count()
-    # Sums of whole numbers, exact in doubles below 2^53.
+    sums = _whole_sums(fit, kind)
     total = _summed(fit, kind, lambda x: x.sum(0, keepdims=True))[0]
     mean = total / n
     v = _summed(fit, kind, lambda x: (x - mean).T @ (x - mean)) / n
@@ -161,7 +175,6 @@ def whiten(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", c
         return white.T @ white
 
     error = float(np.abs(_summed(fit, kind, scatter) / n - np.eye(len(spread))).max())
-    sums = np.array([int(s) for s in total], np.int64)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -48,6 +48,22 @@ def test_components_without_variance_are_left_out(spark):
     assert whitening.whiten(vectors(spark, [(1, None), (2, [])])).count() == 0
 
 
+def test_deviations_are_exact_over_many_partitions(spark):
+    x = np.random.default_rng(3).integers(-150, 150, (3000, 8))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        got = whitening.whiten(vectors(spark, [(i, (v / 256).tolist()) for i, v in enumerate(x)]), components=1).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    n, total = len(x), x.sum(0)
+    assert {r.n for r in got} == {n}
+    assert {r.vec_id: r.deviation for r in got} == dict(enumerate(((n * x - total) ** 2).sum(1).tolist()))
+
+
 def test_deviation_beyond_a_long_is_null(spark):
     got = whitening.whiten(vectors(spark, [(1, [0.0]), (2, [1e9])], "double")).collect()
     assert [r.deviation for r in got] == [None, None]
