@@ -87,6 +87,23 @@ def test_small_blocks_and_many_ranges_change_nothing(spark, monkeypatch):
     assert len(blocks) > 10 and sum(len(b.starts) for b in blocks) == sum(counted(rows + rows[3:7])[1].values())
 
 
+def test_phrases_in_all_parts_of_the_texts_are_handed_on_once(spark, monkeypatch):
+    handed_on, frames = [], type(spark.range(1))
+    plain = frames.mapInArrow
+
+    def noted(self, *args, **kwargs):
+        handed_on.append(plain(self, *args, **kwargs))
+        return handed_on[-1]
+
+    monkeypatch.setattr(frames, "mapInArrow", noted)
+    words = [f"w{i}" for i in range(30)]
+    docs = spark.range(0, 160, 1, 16).selectExpr(f"'{' '.join(words)}' AS text", "'en' AS lang")
+    found = phrases.frequent_phrases(docs, 100).where("words > 0").collect()
+    assert len(found) == 30 + 29 + 28 + 27 + 26 and {r.times for r in found} == {160}
+    # Each of the 16 parts hands on its words, the number of all words, and one row of packed counts.
+    assert sum(rows.count() for rows in handed_on) <= 16 * (len(words) + 2)
+
+
 def test_no_texts_have_no_phrases(spark):
     assert phrases.collocations(table(spark, []).limit(0)).count() == 0
     assert phrases.collocations(table(spark, [(None, None), ("", "en")])).count() == 0
