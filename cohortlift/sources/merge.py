@@ -32,13 +32,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def merge_by_key(updates: DataFrame, table_path: str, key: str, partition_col: str) -> None:
     """Insert the rows of ``updates`` whose key is not yet in the table."""
     spark = updates.sparkSession
-    # Read twice below, so computed once.
-    updates = cut_lineage(updates.dropDuplicates([key]))
+    updates = updates.dropDuplicates([key])
     if path_exists(spark, table_path):
+        # Read twice below, so computed once; a first merge reads it only once, to write it.
+        updates = cut_lineage(updates)
         # The set of partition values in one update is small (days), so it
         # is collected and used as a literal partition filter.
         parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
         # A first write that was stopped leaves a folder without a file to take the schema from.
         existing = spark.read.schema(updates.schema).parquet(table_path).where(F.col(partition_col).isin(parts)).select(key)
         updates = updates.join(existing, key, "left_anti")
-    updates.write.mode("append").partitionBy(partition_col).parquet(table_path)
+    # Brings each partition value's rows together, in parts of bounded size, so that not every task
+    # writes a small file into every partition.
+    updates.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(table_path)

@@ -108,3 +108,21 @@ def test_merge_goes_on_after_a_first_write_that_was_stopped(spark, tmp_path):
     for _ in range(2):
         merge_by_key(rows, str(tmp_path / "table"), "id", "day")
         assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "table")).collect()) == [1, 2]
+
+
+def test_first_merge_stores_no_copy_and_writes_one_file_for_each_day(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr("cohortlift.sources.merge.cut_lineage", lambda df: stored.append(df) or df)
+    rows = [(i, f"day {i % 4}") for i in range(200)] * 2 + [(7, "day 0"), (None, "day 1"), (None, "day 2"), (500, None)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # would hide how many tasks write a day
+    spark.conf.set(coalesce, "false")
+    try:
+        merge_by_key(spark.createDataFrame(rows, "id long, day string"), str(tmp_path / "table"), "id", "day")
+    finally:
+        spark.conf.unset(coalesce)
+    assert not stored
+    days = list((tmp_path / "table").glob("day=*"))
+    assert len(days) == 5 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+    # One row for each id, also for repeated ids on different days and for rows without an id.
+    ids = [r.id for r in spark.read.parquet(str(tmp_path / "table")).collect()]
+    assert len(ids) == 202 and set(ids) == {*range(200), 500, None}
