op2_decontamination: build seeds in compiled code

Symptom: Looking for seeds took nearly all CPU time, though few documents hold any.
Evidence: Over 0.51 GB, the stage that builds and joins the seeds took 241 of about 250 task seconds; a lambda that is interpreted for every word looks up eight later hashes. On a sample of 4000 documents, building seeds took 1.4 s with it and 0.9 s with zipped arrays.
Fix: The array of window hashes is zipped with shifted copies of itself, which Spark compiles. Seeds and overlaps are the same.
Effect: at 0.6 GB of input CPU 375 -> 281 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2306 -> 1467 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 181 -> 176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -34,8 +34,9 @@ def seed_places(texts: DataFrame, keys: list[str], prefix: str = "") -> DataFram
     of the window ``n`` words on, null past the end.  ``prefix`` goes before the new names."""
     word, size, grams = F.col("__words"), F.size("__words"), F.col("__grams")
     hashes = F.when(size >= 3, F.transform(F.sequence(F.lit(0), size - 3), lambda i: F.xxhash64(word[i], word[i + 1], word[i + 2])))
-    ahead = lambda i: (F.get(grams, i + n).alias(f"{prefix}ahead_{n}") for n in DISTANCES + CLOSE_DISTANCES)
-    seeds = F.transform(grams, lambda gram, i: F.struct(gram.alias(f"{prefix}hash"), *ahead(i)))
+    # Shifted copies are zipped in compiled code; a lambda would be interpreted for every word.
+    ahead = (F.slice(grams, n + 1, F.size(grams)).alias(f"{prefix}ahead_{n}") for n in DISTANCES + CLOSE_DISTANCES)
+    seeds = F.arrays_zip(grams.alias(f"{prefix}hash"), *ahead)
     # Nothing but the keys may stand beside the generator, or each row would carry all words.
     return texts.select(*keys, hashes.alias("__grams")).select(*keys, F.posexplode(seeds).alias(f"{prefix}place", "__seed")).select(*keys, f"{prefix}place", "__seed.*")
 

@@ -119,6 +119,20 @@ def test_passages_are_found_wherever_enough_words_are_equal(spark):
     assert found[0, 0].first_word + found[0, 0].n_words == 68 and found[0, 0].n_words >= 24
 
 
+def test_seeds_look_ahead_to_the_end_of_each_text_without_a_lambda(spark):
+    texts = [(n, list(range(100, 100 + n))) for n in (0, 2, 3, 9, 25)] + [(None, [7, 7, 7, 7]), (4, None)]
+    rows = spark.createDataFrame(texts, "doc_id long, __words array<long>")
+    seeds = decontamination.seed_places(rows, ["doc_id"])
+    found = {(r.doc_id, r.place): r for r in seeds.collect()}
+    assert sorted(found, key=str) == sorted([(n, i) for n, words in texts if words for i in range(len(words) - 2)], key=str)
+    for (doc_id, place), r in found.items():
+        for n in decontamination.DISTANCES + decontamination.CLOSE_DISTANCES:
+            later = found.get((doc_id, place + n))
+            assert r[f"ahead_{n}"] == (later.hash if later else None)
+    plan = seeds._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan.split("posexplode", 1)[1].splitlines()[0]
+
+
 def test_archives_give_back_pages_from_any_range(spark, tmp_path):
     magic = "\x1f" + "é" * 70_000
     rows = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", magic)]
